@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statemint.functions.dates import date_to_ordinal
 from statemint.functions.text import date_or_dash, join_address, or_dash
 from statemint.operators import customers as C
+from statemint.plans import sql as Q
 from statemint.sources.tables import Tables
 
 # Customer key looked up by the sample point lookup.
@@ -76,3 +77,34 @@ def date_to_ordinal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's birth date as a year-and-day-of-year integer."""
     cust = Tables(spark, tables_dir).customers
     return cust.select("CIFNO", date_to_ordinal("TANGGAL_LAHIR").alias("ORD"))
+
+
+# DuckDB reference queries stating what the jobs above return.
+_CUST = "CIFNO, NAMA_LENGKAP, TANGGAL_LAHIR, ALAMAT_ID1, ALAMAT_ID2, ALAMAT_ID3, JENIS_PEKERJAAN"
+_HEADER = (
+    f"{Q.dash('NAMA_LENGKAP')} AS NAMA_LENGKAP, {Q.date_dash('TANGGAL_LAHIR')} AS TANGGAL_LAHIR, "
+    f"{Q.address()} AS ALAMAT, {Q.dash('JENIS_PEKERJAAN')} AS JENIS_PEKERJAAN"
+)
+SCAN_CUSTOMERS_SQL = f"SELECT {_CUST} FROM demography"
+LOOKUP_CUSTOMER_SQL = f"SELECT {_CUST} FROM demography WHERE CIFNO = '{SAMPLE_CIFNO}'"
+FIRST_CUSTOMER_ROW_SQL = f"SELECT {_CUST} FROM demography"
+CUSTOMER_HEADER_SQL = f"SELECT CIFNO, {_HEADER} FROM demography"
+JOIN_ADDRESS_SQL = f"SELECT CIFNO, {Q.address()} AS ALAMAT FROM demography"
+OR_DASH_SQL = f"""
+SELECT CIFNO, {Q.dash('NAMA_LENGKAP')} AS NAMA_LENGKAP, {Q.date_dash('TANGGAL_LAHIR')} AS TANGGAL_LAHIR,
+  {Q.dash('JENIS_PEKERJAAN')} AS JENIS_PEKERJAAN FROM demography
+"""
+DATE_TO_ORDINAL_SQL = """
+SELECT CIFNO, CAST(year(TANGGAL_LAHIR) * 1000 + dayofyear(TANGGAL_LAHIR) AS INTEGER) AS ORD FROM demography
+"""
+RESOLVE_ACCOUNT_OWNER_SQL = """
+SELECT a.ACCTNO, a.CIFNO, d.CIFNO IS NOT NULL AS FOUND, d.NAMA_LENGKAP
+FROM accounts a LEFT JOIN demography d ON d.CIFNO = a.CIFNO
+"""
+_ATTACHED = """
+(SELECT r.JOB_ID, r.NIP, a.CIFNO, d.NAMA_LENGKAP, d.TANGGAL_LAHIR, d.ALAMAT_ID1, d.ALAMAT_ID2, d.ALAMAT_ID3,
+        d.JENIS_PEKERJAAN
+ FROM requests r LEFT JOIN accounts a ON a.ACCTNO = r.ACCTNO LEFT JOIN demography d ON d.CIFNO = a.CIFNO)
+"""
+ATTACH_CUSTOMER_SQL = f"SELECT * FROM {_ATTACHED}"
+STATEMENT_HEADERS_SQL = f"SELECT JOB_ID, NIP, {_HEADER} FROM {_ATTACHED}"

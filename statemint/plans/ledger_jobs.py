@@ -19,6 +19,7 @@ from statemint.functions.text import format_amount, sign_label
 from statemint.operators import ledger as L
 from statemint.operators.synthetic import generate_transactions
 from statemint.operators.upsert import upsert_transactions
+from statemint.plans import sql as Q
 from statemint.plans.statement import SAMPLE_ACCOUNT, SAMPLE_END, SAMPLE_START
 from statemint.sources.scan import scan_transactions
 from statemint.sources.schemas import LEDGER_COLUMNS, LEDGER_KEY
@@ -166,3 +167,84 @@ def format_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct amount printed as rupiah text."""
     tx = Tables(spark, tables_dir).ledger
     return tx.select("AMT").distinct().select("AMT", format_amount("AMT").alias("TEXT"))
+
+
+# DuckDB reference queries stating what the jobs above return.
+_LEDGER_COLS = ", ".join(LEDGER_COLUMNS)
+
+SCAN_TRANSACTIONS_SQL = f"SELECT {_LEDGER_COLS} FROM ledger"
+
+FILTER_ACCOUNT_SQL = f"SELECT {_LEDGER_COLS} FROM ledger WHERE TRACCT = {int(SAMPLE_ACCOUNT)}"
+
+FILTER_PERIOD_SQL = f"""
+SELECT {_LEDGER_COLS} FROM ledger
+WHERE TRDATE BETWEEN {Q.ordinal(str(SAMPLE_START))} AND {Q.ordinal(str(SAMPLE_END))}
+"""
+
+PROJECT_STATEMENT_SQL = f"SELECT TRACCT, TRDATE, TRTIME, SEQ_NUMB, {Q.STATEMENT_SELECT} FROM {Q.LEDGER_ROWS}"
+
+DEDUPE_LEDGER_SQL = f"SELECT DISTINCT {_LEDGER_COLS} FROM ledger"
+
+ORDER_LEDGER_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY TRACCT, TRDATE, TRTIME, SEQ_NUMB) AS BIGINT) AS POS, TRACCT, TRDATE, TRTIME, SEQ_NUMB
+FROM (SELECT DISTINCT TRACCT, TRDATE, TRTIME, SEQ_NUMB FROM ledger)
+"""
+
+NUMBER_LINES_SQL = """
+SELECT TRACCT, TRDATE, TRTIME, SEQ_NUMB,
+  CAST(row_number() OVER (PARTITION BY TRACCT ORDER BY TRDATE, TRTIME, SEQ_NUMB) AS BIGINT) AS NO
+FROM (SELECT DISTINCT TRACCT, TRDATE, TRTIME, SEQ_NUMB FROM ledger)
+"""
+
+SPLIT_DEBIT_CREDIT_SQL = """
+SELECT TRACCT, TRDATE, TRTIME, SEQ_NUMB,
+  CAST(CASE WHEN GLSIGN = 'Db' THEN AMT ELSE 0 END AS DECIMAL(32,2)) AS DEBIT_CALC,
+  CAST(CASE WHEN GLSIGN = 'Cr' THEN AMT ELSE 0 END AS DECIMAL(32,2)) AS KREDIT_CALC
+FROM (SELECT DISTINCT TRACCT, TRDATE, TRTIME, SEQ_NUMB, AMT, GLSIGN FROM ledger)
+"""
+
+AUDIT_LEDGER_SQL = f"""
+SELECT * FROM (
+  SELECT TRACCT, TRDATE, TRTIME, SEQ_NUMB,
+    list_filter([
+      CASE WHEN TRTIME // 10000 > 23 OR (TRTIME // 100) % 100 > 59 OR TRTIME % 100 > 59 THEN 'bad_time' END,
+      CASE WHEN GLSIGN IS NULL OR GLSIGN NOT IN ('Db', 'Cr') THEN 'bad_sign' END,
+      CASE WHEN AMT IS NULL THEN 'null_amount' END,
+      CASE WHEN GLSIGN IN ('Db', 'Cr') AND AMT IS NOT NULL AND (
+             DEBIT IS DISTINCT FROM CAST(CASE WHEN GLSIGN = 'Db' THEN AMT ELSE 0 END AS DECIMAL(32,2))
+          OR KREDIT IS DISTINCT FROM CAST(CASE WHEN GLSIGN = 'Cr' THEN AMT ELSE 0 END AS DECIMAL(32,2)))
+           THEN 'split_mismatch' END], lambda x: x IS NOT NULL) AS PROBLEMS
+  FROM (SELECT DISTINCT {_LEDGER_COLS} FROM ledger))
+WHERE len(PROBLEMS) > 0
+"""
+
+_LEDGER_REASON = """CASE WHEN TRACCT IS NULL OR TRDATE IS NULL OR TRTIME IS NULL OR SEQ_NUMB IS NULL THEN 'null_key'
+  WHEN abs(AMT) >= 1e30 OR abs(DEBIT) >= 1e30 OR abs(KREDIT) >= 1e30 THEN 'amount_range'
+  WHEN abs(SEQ) >= 1e9 OR abs(SERIAL) >= 1e8 THEN 'seq_range' END"""
+
+CONFORM_LEDGER_SQL = f"SELECT {_LEDGER_COLS} FROM ledger WHERE ({_LEDGER_REASON}) IS NULL"
+
+QUARANTINE_LEDGER_SQL = f"""
+SELECT * FROM (
+  SELECT 'ledger' AS SOURCE, CAST(NULL AS BIGINT) AS UPDATE_SEQ, TRACCT, TRDATE, TRTIME, SEQ_NUMB, {_LEDGER_REASON} AS REASON FROM ledger
+  UNION ALL
+  SELECT 'ledger_updates', UPDATE_SEQ, TRACCT, TRDATE, TRTIME, SEQ_NUMB, {_LEDGER_REASON} FROM ledger_updates)
+WHERE REASON IS NOT NULL
+"""
+
+UPSERT_TRANSACTIONS_SQL = f"SELECT {_LEDGER_COLS} FROM {Q.LEDGER_STATE}"
+
+ORDINAL_TO_ISO_SQL = f"""
+SELECT VALUE, {Q.iso('VALUE')} AS ISO FROM (SELECT TRDATE AS VALUE FROM ledger UNION SELECT TREFFD FROM ledger)
+WHERE VALUE IS NOT NULL
+"""
+
+FORMAT_HHMMSS_SQL = f"SELECT DISTINCT TRTIME, {Q.hhmmss('TRTIME')} AS TEXT FROM ledger"
+
+SIGN_LABEL_SQL = f"SELECT DISTINCT GLSIGN, {Q.sign('GLSIGN')} AS LABEL FROM ledger"
+
+FORMAT_AMOUNT_SQL = f"SELECT DISTINCT AMT, {Q.amount('AMT')} AS TEXT FROM ledger"
+
+LOAD_LEDGER_SQL = UPSERT_TRANSACTIONS_SQL
+
+WRITE_CLUSTERED_LEDGER_SQL = SCAN_TRANSACTIONS_SQL

@@ -14,6 +14,7 @@ from statemint.operators.ledger import (
     yyyymmdd_ordinal,
 )
 from statemint.operators import statements as S
+from statemint.plans import sql as Q
 from statemint.operators.numbering import number_rows
 from statemint.sources.schemas import LEDGER_KEY, REQUEST_KEY
 from statemint.sources.tables import Tables
@@ -113,3 +114,49 @@ def yyyymmdd_to_ordinal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's date bounds as year-and-day-of-year integers."""
     req = Tables(spark, tables_dir).requests
     return S.with_bounds(req).select(*REQUEST_KEY, "START_ORD", "END_ORD")
+
+
+# DuckDB reference queries stating what the jobs above return.
+ACCOUNT_STATEMENT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY TRDATE, TRTIME, SEQ_NUMB) AS BIGINT) AS NO, {Q.STATEMENT_SELECT}
+FROM {Q.LEDGER_ROWS}
+WHERE TRACCT = {SAMPLE_ACCOUNT} AND TRDATE BETWEEN {Q.ordinal(str(SAMPLE_START))} AND {Q.ordinal(str(SAMPLE_END))}
+"""
+
+BUSIEST_ACCOUNT_STATEMENT_SQL = f"""
+WITH busiest AS (
+  SELECT TRACCT FROM (SELECT DISTINCT TRACCT, TRDATE, TRTIME, SEQ_NUMB FROM ledger)
+  GROUP BY TRACCT ORDER BY count(*) DESC, TRACCT LIMIT 1)
+SELECT CAST(row_number() OVER (ORDER BY TRDATE, TRTIME, SEQ_NUMB) AS BIGINT) AS NO, {Q.STATEMENT_SELECT}
+FROM {Q.LEDGER_ROWS} WHERE TRACCT = (SELECT TRACCT FROM busiest)
+"""
+
+BATCH_STATEMENTS_SQL = f"SELECT JOB_ID, NIP, NO, {Q.STATEMENT_SELECT} FROM {Q.REQUEST_LINES}"
+
+STATEMENT_LINE_COUNTS_SQL = f"SELECT JOB_ID, NIP, LINES FROM {Q.REQUEST_COUNTS}"
+
+EMPTY_REQUESTS_SQL = f"""
+SELECT r.* FROM requests r JOIN {Q.REQUEST_COUNTS} c USING (JOB_ID, NIP)
+WHERE c.LINES = 0 AND {Q.ordinal('r.START_DATE')} IS NOT NULL AND {Q.ordinal('r.END_DATE')} IS NOT NULL
+"""
+
+REQUEST_OUTCOMES_SQL = f"SELECT JOB_ID, NIP, FORMAT, LINES, OUTCOME FROM {Q.REQUEST_OUTCOMES}"
+
+PAGINATE_LINES_SQL = f"""
+SELECT JOB_ID, NIP, NO,
+  CAST(CASE WHEN NO <= 25 THEN 1 ELSE 2 + (NO - 26) // 40 END AS INTEGER) AS PAGE,
+  CAST(max(CASE WHEN NO <= 25 THEN 1 ELSE 2 + (NO - 26) // 40 END) OVER (PARTITION BY JOB_ID, NIP) AS INTEGER) AS PAGES
+FROM {Q.REQUEST_LINES}
+"""
+
+STATEMENT_CSV_LINES_SQL = f"""
+SELECT JOB_ID, NIP, NO,
+  concat_ws(',', {Q.csv_field('NO')}, {Q.csv_field('TRACCT')}, {Q.csv_field(Q.iso('TRDATE'))},
+            {Q.csv_field(Q.hhmmss('TRTIME'))}, {Q.csv_field('TRREMK')}, {Q.csv_field(Q.sign('GLSIGN'))},
+            {Q.csv_field(Q.amount('AMT'))}) AS RECORD
+FROM {Q.REQUEST_LINES}
+"""
+
+YYYYMMDD_TO_ORDINAL_SQL = f"""
+SELECT JOB_ID, NIP, {Q.ordinal('START_DATE')} AS START_ORD, {Q.ordinal('END_DATE')} AS END_ORD FROM requests
+"""

@@ -28,6 +28,9 @@ from statemint.operators.upsert import (
     ledger_key_complete,
     upsert_transactions,
 )
+from statemint.plans import fulfil as _fulfil
+from statemint.plans import ledger_jobs as _ledger
+from statemint.plans import request_jobs as _requests
 from statemint.plans.fulfil import fulfil_requests
 from statemint.sources.documents import folder_exists
 from statemint.sources.schemas import (
@@ -262,3 +265,11 @@ def fulfil_request_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return fulfil_request_stream(
         spark, Tables(spark, tables_dir), tables_dir, "requests.parquet", f"{state}/reports", state
     )
+
+
+# DuckDB reference queries: a stream's final table equals one batch run over all input.
+
+LEDGER_UPDATE_STREAM_SQL = _ledger.UPSERT_TRANSACTIONS_SQL
+REQUEST_UPDATE_STREAM_SQL = _requests.UPSERT_REQUESTS_SQL
+SUBMIT_REQUEST_STREAM_SQL = _requests.SUBMIT_REQUEST_STREAM_SQL
+FULFIL_REQUEST_STREAM_SQL = _fulfil.FULFIL_REQUESTS_SQL
