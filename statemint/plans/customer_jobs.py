@@ -79,7 +79,7 @@ def date_to_ordinal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cust.select("CIFNO", date_to_ordinal("TANGGAL_LAHIR").alias("ORD"))
 
 
-# DuckDB reference queries stating what the jobs above return.
+# DuckDB queries stating the expected result of the jobs above.
 _CUST = "CIFNO, NAMA_LENGKAP, TANGGAL_LAHIR, ALAMAT_ID1, ALAMAT_ID2, ALAMAT_ID3, JENIS_PEKERJAAN"
 _HEADER = (
     f"{Q.dash('NAMA_LENGKAP')} AS NAMA_LENGKAP, {Q.date_dash('TANGGAL_LAHIR')} AS TANGGAL_LAHIR, "

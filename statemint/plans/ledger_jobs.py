@@ -169,7 +169,7 @@ def format_amount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.select("AMT").distinct().select("AMT", format_amount("AMT").alias("TEXT"))
 
 
-# DuckDB reference queries stating what the jobs above return.
+# DuckDB queries stating the expected result of the jobs above.
 _LEDGER_COLS = ", ".join(LEDGER_COLUMNS)
 
 SCAN_TRANSACTIONS_SQL = f"SELECT {_LEDGER_COLS} FROM ledger"

@@ -180,7 +180,7 @@ def generated_stamp_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upd.select("UPDATED_AT").distinct().select("UPDATED_AT", generated_stamp("UPDATED_AT").alias("STAMP"))
 
 
-# DuckDB reference queries stating what the jobs above return.
+# DuckDB queries stating the expected result of the jobs above.
 _REQ_COLS = ", ".join(REQUEST_COLUMNS)
 _RANGE = "coalesce(CAST(START_DATE AS VARCHAR), '-') || ' - ' || coalesce(CAST(END_DATE AS VARCHAR), '-')"
 _LINK = "CASE WHEN JOB_STATUS = 'COMPLETED' AND length(LINK_DOWNLOAD) > 0 THEN LINK_DOWNLOAD ELSE '-' END"

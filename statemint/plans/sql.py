@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments for the reference queries that state what each job returns.
+"""DuckDB SQL fragments for the expected-result queries of the jobs.
 
-The reference queries are written independently of the Spark code, over
+The expected-result queries are written independently of the Spark code, over
 the stored tables registered as views under their own names, and the test
 suite compares every job with its query.
 """
@@ -152,19 +152,19 @@ REQUEST_STATE = """
  keys AS (SELECT JOB_ID, NIP FROM requests UNION SELECT JOB_ID, NIP FROM u),
  pick AS (
    SELECT JOB_ID, NIP,
-     arg_max(ACCTNO, UPDATE_SEQ) FILTER (WHERE list_contains(SET_FIELDS, 'ACCTNO')) AS ACCTNO,
+     arg_max_null(ACCTNO, UPDATE_SEQ) FILTER (WHERE list_contains(SET_FIELDS, 'ACCTNO')) AS ACCTNO,
      count(*) FILTER (WHERE list_contains(SET_FIELDS, 'ACCTNO')) AS n_ACCTNO,
-     arg_max(START_DATE, UPDATE_SEQ) FILTER (WHERE list_contains(SET_FIELDS, 'START_DATE')) AS START_DATE,
+     arg_max_null(START_DATE, UPDATE_SEQ) FILTER (WHERE list_contains(SET_FIELDS, 'START_DATE')) AS START_DATE,
      count(*) FILTER (WHERE list_contains(SET_FIELDS, 'START_DATE')) AS n_START_DATE,
-     arg_max(END_DATE, UPDATE_SEQ) FILTER (WHERE list_contains(SET_FIELDS, 'END_DATE')) AS END_DATE,
+     arg_max_null(END_DATE, UPDATE_SEQ) FILTER (WHERE list_contains(SET_FIELDS, 'END_DATE')) AS END_DATE,
      count(*) FILTER (WHERE list_contains(SET_FIELDS, 'END_DATE')) AS n_END_DATE,
-     arg_max(JOB_STATUS, UPDATE_SEQ) FILTER (WHERE list_contains(SET_FIELDS, 'JOB_STATUS')) AS JOB_STATUS,
+     arg_max_null(JOB_STATUS, UPDATE_SEQ) FILTER (WHERE list_contains(SET_FIELDS, 'JOB_STATUS')) AS JOB_STATUS,
      count(*) FILTER (WHERE list_contains(SET_FIELDS, 'JOB_STATUS')) AS n_JOB_STATUS,
-     arg_max(REQ_DATE, UPDATE_SEQ) FILTER (WHERE list_contains(SET_FIELDS, 'REQ_DATE')) AS REQ_DATE,
+     arg_max_null(REQ_DATE, UPDATE_SEQ) FILTER (WHERE list_contains(SET_FIELDS, 'REQ_DATE')) AS REQ_DATE,
      count(*) FILTER (WHERE list_contains(SET_FIELDS, 'REQ_DATE')) AS n_REQ_DATE,
-     arg_max(LINK_DOWNLOAD, UPDATE_SEQ) FILTER (WHERE list_contains(SET_FIELDS, 'LINK_DOWNLOAD')) AS LINK_DOWNLOAD,
+     arg_max_null(LINK_DOWNLOAD, UPDATE_SEQ) FILTER (WHERE list_contains(SET_FIELDS, 'LINK_DOWNLOAD')) AS LINK_DOWNLOAD,
      count(*) FILTER (WHERE list_contains(SET_FIELDS, 'LINK_DOWNLOAD')) AS n_LINK_DOWNLOAD,
-     arg_max(TYPE, UPDATE_SEQ) FILTER (WHERE list_contains(SET_FIELDS, 'TYPE')) AS TYPE,
+     arg_max_null(TYPE, UPDATE_SEQ) FILTER (WHERE list_contains(SET_FIELDS, 'TYPE')) AS TYPE,
      count(*) FILTER (WHERE list_contains(SET_FIELDS, 'TYPE')) AS n_TYPE
    FROM u GROUP BY JOB_ID, NIP)
  SELECT k.JOB_ID, k.NIP,

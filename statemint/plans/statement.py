@@ -116,7 +116,7 @@ def yyyymmdd_to_ordinal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.with_bounds(req).select(*REQUEST_KEY, "START_ORD", "END_ORD")
 
 
-# DuckDB reference queries stating what the jobs above return.
+# DuckDB queries stating the expected result of the jobs above.
 ACCOUNT_STATEMENT_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY TRDATE, TRTIME, SEQ_NUMB) AS BIGINT) AS NO, {Q.STATEMENT_SELECT}
 FROM {Q.LEDGER_ROWS}

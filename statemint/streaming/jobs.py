@@ -267,7 +267,7 @@ def fulfil_request_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-# DuckDB reference queries: a stream's final table equals one batch run over all input.
+# DuckDB queries of the expected result: a stream's final table equals one batch run over all input.
 
 LEDGER_UPDATE_STREAM_SQL = _ledger.UPSERT_TRANSACTIONS_SQL
 REQUEST_UPDATE_STREAM_SQL = _requests.UPSERT_REQUESTS_SQL

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query as multisets of rows."""
+"""Compare a Spark result with a DuckDB expected-result query as multisets of rows."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def _norm(v):
     return v
 
 
-def reference_rows(sql: str, tables_dir: str) -> Counter:
+def expected_rows(sql: str, tables_dir: str) -> Counter:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -47,7 +47,7 @@ def spark_rows(df) -> Counter:
 
 
 def assert_same(df, sql: str, tables_dir: str) -> None:
-    got, want = spark_rows(df), reference_rows(sql, tables_dir)
+    got, want = spark_rows(df), expected_rows(sql, tables_dir)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
