@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statemint.llm import language, licenses, quality, search, secrets, shards
+from statemint.llm import language, licenses, neardup, quality, search, secrets, shards
 from statemint.llm.samples import held_out
 
 
@@ -75,3 +75,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         count(secrets.HEX).alias("n_hex"), F.sha2(places(patterned), 256).alias("base_sha256"),
         places(F.col("secrets")).alias("spans"),
     )
+
+
+def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's class of near duplicates."""
+    return neardup.near_duplicate_classes(table(spark, tables_dir, "documents"))
