@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statemint.llm import language, licenses, neardup, quality, search, secrets, shards
+from statemint.llm import decontaminate, language, licenses, neardup, quality, search, secrets, shards
 from statemint.llm.samples import held_out
 
 
@@ -80,3 +80,14 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near duplicates."""
     return neardup.near_duplicate_classes(table(spark, tables_dir, "documents"))
+
+
+def document_benchmark_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats the benchmark, and a digest of the items it repeats."""
+    docs, benchmark = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
+    found = decontaminate.find_benchmark_text(docs, benchmark)
+    hit = F.aggregate("matches", F.lit(0).cast("long"), lambda n, m: n + m["end"] - m["start"])
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"), "matches",
+    )
