@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statemint.llm import decontaminate, language, licenses, neardup, quality, search, secrets, shards
+from statemint.llm import decontaminate, language, licenses, neardup, packing, quality, search, secrets, shards
 from statemint.llm.samples import held_out
 
 
@@ -91,3 +91,11 @@ def document_benchmark_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"), "matches",
     )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' tokens packed into sequences of up to 4096, with a checksum of each piece."""
+    pieces = packing.pack_documents(table(spark, tables_dir, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
