@@ -163,6 +163,15 @@ def _match_part(rows: DataFrame, part: BenchmarkSuffixes) -> DataFrame:
     return rows.mapInArrow(match, f"key {kind}, text string, n_words long, matches {SPANS}, items array<string>")
 
 
+def _parts(benchmark: DataFrame, text: str, item: str) -> Iterator[BenchmarkSuffixes]:
+    """The benchmark in parts small enough to broadcast."""
+    items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text")).where("item is not null")
+    parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES) or 1
+    for number in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == number).toPandas()
+        yield BenchmarkSuffixes.build(own["item"].tolist(), own["text"].tolist())
+
+
 def find_benchmark_text(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
     item_text: str = "text", item: str = "item_id",
@@ -177,15 +186,31 @@ def find_benchmark_text(
     and wordless texts match nothing, on either side; items without an id are
     left out, items that share an id count as one. Other columns are ignored.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).where("item is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-size // PART_BYTES) or 1
-    found = rows.select(
+    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).select(
         "key", "text", F.lit(0).cast("long").alias("n_words"), F.array().cast(SPANS).alias("matches"),
         F.array().cast("array<string>").alias("items"),
     )
-    for number in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == number).toPandas()
-        found = _match_part(found, BenchmarkSuffixes.build(own["item"].tolist(), own["text"].tolist()))
+    for part in _parts(benchmark, item_text, item):
+        found = _match_part(found, part)
     return found.select(F.col("key").alias(key), "n_words", "matches", "items")
+
+
+def remove_benchmark_text(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text", item: str = "item_id"
+) -> DataFrame:
+    """The documents in which no window of a benchmark item occurs, all columns unchanged."""
+    at = docs.columns.index(text)
+    for part in _parts(benchmark, item_text, item):
+        shared = docs.sparkSession.sparkContext.broadcast(part)
+
+        def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in text_slices(batch, at, SLICE_BYTES):
+                    words, bounds = word_hashes(*utf8(rows.column(at)))
+                    found, _ = shared.value.occurrences(words, bounds)
+                    clean = np.ones(len(rows), bool)
+                    clean[np.searchsorted(bounds, found, "right") - 1] = False
+                    yield rows.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs

@@ -145,6 +145,42 @@ def train_language_codes(
     return LanguageCodes(languages, code, weights, trust)
 
 
+def _predict(model: LanguageCodes, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, score and ambiguity of each text."""
+    data, offsets = utf8(texts)
+    margins = np.zeros((len(texts), model.weights.shape[1]))
+    for size, at, bucket in gram_buckets(data):
+        first = np.searchsorted(at, offsets)
+        # n-grams across the border of two texts belong to none
+        sums = np.zeros((len(at) + 1, margins.shape[1]))
+        np.cumsum(model.weights[bucket], axis=0, out=sums[1:], dtype=np.float64)
+        last = np.maximum(first[:-1], np.searchsorted(at, offsets[1:] - (size - 1)))
+        margins += sums[last] - sums[first[:-1]]
+    best, share = model.decode(margins / len(GRAM_SIZES))
+    letters = np.concatenate(([0], np.cumsum((_LETTERS[data] != _SPACE) & (data < 0x80))))
+    known = letters[offsets[1:]] > letters[offsets[:-1]]
+    for i in np.flatnonzero(~known & (np.diff(offsets) > 0)):
+        known[i] = any(c.isalpha() for c in texts[int(i)].as_py())
+    score = np.where(known, share, 0.0)
+    return [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)], score, known & (score < AMBIGUOUS_BELOW)
+
+
+def _predictor(docs: DataFrame, model: LanguageCodes):
+    """A function for tasks that yields slices of batches with the predictions of their texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def predictions(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple]:
+        model = shared.value
+        for batch in batches:
+            for part in text_slices(batch, text, 1 << 18):
+                if model.languages:
+                    yield part, *_predict(model, part.column(text))
+                else:
+                    yield part, [UNDETERMINED] * len(part), np.zeros(len(part)), np.zeros(len(part), bool)
+
+    return predictions
+
+
 def identify_languages(docs: DataFrame, model: LanguageCodes, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The language of every whole text: key, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``.
 
@@ -155,33 +191,26 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, text: str = "text"
     of ``docs`` are ignored.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    predictions = _predictor(docs, model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            for part in text_slices(batch, "text", 1 << 18):
-                data, offsets = utf8(part.column("text"))
-                margins = np.zeros((len(part), model.weights.shape[1]))
-                for size, at, bucket in gram_buckets(data):
-                    first = np.searchsorted(at, offsets)
-                    # n-grams across the border of two texts belong to none
-                    sums = np.zeros((len(at) + 1, margins.shape[1]))
-                    np.cumsum(model.weights[bucket], axis=0, out=sums[1:], dtype=np.float64)
-                    last = np.maximum(first[:-1], np.searchsorted(at, offsets[1:] - (size - 1)))
-                    margins += sums[last] - sums[first[:-1]]
-                best, share = model.decode(margins / len(GRAM_SIZES))
-                letters = np.concatenate(([0], np.cumsum((_LETTERS[data] != _SPACE) & (data < 0x80))))
-                known = (letters[offsets[1:]] > letters[offsets[:-1]]) & bool(model.languages)
-                for i in np.flatnonzero(~known & (np.diff(offsets) > 0)) if model.languages else ():
-                    known[i] = any(c.isalpha() for c in part.column("text")[int(i)].as_py())
-                names = [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)]
-                score = np.where(known, share, 0.0)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), pa.array(names, pa.string()), pa.array(score), pa.array(known & (score < AMBIGUOUS_BELOW))],
-                    ["key", "lang_pred", "score", "ambiguous"],
-                )
+        for part, names, score, ambiguous in predictions(batches, 1):
+            yield pa.RecordBatch.from_arrays(
+                [part.column("key"), pa.array(names, pa.string()), pa.array(score), pa.array(ambiguous)],
+                ["key", "lang_pred", "score", "ambiguous"],
+            )
 
     kind = rows.schema["key"].dataType.simpleString()
     out = rows.mapInArrow(predict, f"key {kind}, lang_pred string, score double, ambiguous boolean")
     return out.withColumnRenamed("key", key)
+
+
+def keep_identified(docs: DataFrame, model: LanguageCodes, text: str = "text") -> DataFrame:
+    """The rows whose text has a language, all columns unchanged; ``und`` and ambiguous texts go."""
+    predictions, at = _predictor(docs, model), docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, names, _, ambiguous in predictions(batches, at):
+            yield part.filter(pa.array(~ambiguous & (np.array(names, object) != UNDETERMINED)))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -246,3 +246,16 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     named = rooted.join(least, "root").select("key", "node", "class_id")
     out = signed.select("key", "node").join(named, ["key", "node"], "left")
     return out.select(F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"))
+
+
+def keep_one_per_class(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The documents without their near duplicates: of each class the one with the smallest key stays.
+
+    All columns are unchanged. Of rows with equal key and text one stays. Rows
+    that share a key but not a text go only if each has a near duplicate with
+    a smaller key. Rows with a NULL key stay.
+    """
+    classes = near_duplicate_classes(docs, text, key)
+    extra = classes.groupBy(key).agg(F.every(F.col(key) != F.col("class_id")).alias("extra")).where("extra").select(key)
+    kept = docs.where(F.col(key).isNotNull()).join(extra, key, "left_anti").dropDuplicates([key, text])
+    return kept.union(docs.where(F.col(key).isNull()))

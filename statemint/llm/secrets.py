@@ -137,7 +137,7 @@ def mask_secrets(docs: DataFrame, text: str = "text", mark: str = "[SECRET]") ->
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = docs.columns.index(text)
         for batch in batches:
-            for part in text_slices(batch, text):
+            for part in text_slices(batch, at):
                 texts = []
                 for t in part.column(at).to_pylist():
                     pieces, reached = [], 0
