@@ -111,11 +111,16 @@ def train_language_codes(
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for part in text_slices(batch, "text"):
-                for value, one in zip(part.column("language").to_pylist(), range(len(part)), strict=True):
-                    data, _ = utf8(part.column("text").slice(one, 1))
-                    sums = totals.setdefault(value, np.zeros(BUCKETS, np.int64))
-                    for _, _, bucket in gram_buckets(data):
-                        sums += np.bincount(bucket, minlength=BUCKETS)
+                seen = part.column("language").dictionary_encode()
+                data, offsets = utf8(part.column("text"))
+                number = seen.indices.to_numpy(zero_copy_only=False)
+                sums = np.zeros(len(seen.dictionary) * BUCKETS, np.int64)
+                for size, at, bucket in gram_buckets(data):
+                    owner = np.searchsorted(offsets, at, "right") - 1
+                    whole = at + size <= offsets[owner + 1]
+                    sums += np.bincount(number[owner[whole]] * BUCKETS + bucket[whole], minlength=len(sums))
+                for i, value in enumerate(seen.dictionary.to_pylist()):
+                    totals[value] = totals.get(value, 0) + sums[i * BUCKETS : (i + 1) * BUCKETS]
         for value, sums in totals.items():
             at = np.flatnonzero(sums)
             yield pa.RecordBatch.from_arrays(
@@ -150,12 +155,13 @@ def _predict(model: LanguageCodes, texts: pa.Array) -> tuple[list[str], np.ndarr
     data, offsets = utf8(texts)
     margins = np.zeros((len(texts), model.weights.shape[1]))
     for size, at, bucket in gram_buckets(data):
-        first = np.searchsorted(at, offsets)
-        # n-grams across the border of two texts belong to none
-        sums = np.zeros((len(at) + 1, margins.shape[1]))
-        np.cumsum(model.weights[bucket], axis=0, out=sums[1:], dtype=np.float64)
-        last = np.maximum(first[:-1], np.searchsorted(at, offsets[1:] - (size - 1)))
-        margins += sums[last] - sums[first[:-1]]
+        first, last = np.searchsorted(at, offsets[:-1]), np.searchsorted(at, offsets[1:] - (size - 1))
+        some = np.flatnonzero(last > first)
+        if len(some):
+            # Every second sum belongs to the n-grams across the border of two texts, so to none.
+            cuts = np.column_stack([first[some], last[some]]).reshape(-1)
+            weights = np.concatenate([model.weights[bucket], np.zeros((1, margins.shape[1]), np.float32)])
+            margins[some] += np.add.reduceat(weights, cuts, axis=0)[::2]
     best, share = model.decode(margins / len(GRAM_SIZES))
     letters = np.concatenate(([0], np.cumsum((_LETTERS[data] != _SPACE) & (data < 0x80))))
     known = letters[offsets[1:]] > letters[offsets[:-1]]
