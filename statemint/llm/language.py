@@ -22,7 +22,7 @@ from statemint.llm.words import text_slices, utf8
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
-GRAM_SIZES = (1, 2, 3, 4)
+GRAM_SIZES = (1, 3)
 TRAIN_PER_LANGUAGE = 4000
 # Below this share of the decoding weight the best language is a near tie with the next.
 AMBIGUOUS_BELOW = 0.6
@@ -160,7 +160,7 @@ def _predict(model: LanguageCodes, texts: pa.Array) -> tuple[list[str], np.ndarr
         if len(some):
             # Every second sum belongs to the n-grams across the border of two texts, so to none.
             cuts = np.column_stack([first[some], last[some]]).reshape(-1)
-            weights = np.concatenate([model.weights[bucket], np.zeros((1, margins.shape[1]), np.float32)])
+            weights = np.take(model.weights, np.append(bucket, 0), axis=0, mode="clip")
             margins[some] += np.add.reduceat(weights, cuts, axis=0)[::2]
     best, share = model.decode(margins / len(GRAM_SIZES))
     letters = np.concatenate(([0], np.cumsum((_LETTERS[data] != _SPACE) & (data < 0x80))))
