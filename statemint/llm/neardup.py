@@ -242,7 +242,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
 
     rooted = known.select("key", "node").distinct().join(classes, "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    least = rooted.groupBy("root").agg(F.min("key").alias("class_id"))
+    # Stored, so that the join below deals both sides anew and can split a class with very many rows.
+    least = rooted.groupBy("root").agg(F.min("key").alias("class_id")).checkpoint()
     named = rooted.join(least, "root").select("key", "node", "class_id")
     out = signed.select("key", "node").join(named, ["key", "node"], "left")
     return out.select(F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"))
