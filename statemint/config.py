@@ -7,11 +7,13 @@ the SparkContext) and create uniquely named folders beneath it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+DOCUMENTS_CONF = "spark.statemint.documents.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -33,3 +35,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, uniquely named folder under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/statemint/{purpose}-{uuid.uuid4().hex}"
+
+
+def document_root(spark: SparkSession, tables_dir: str) -> str:
+    """The lasting folder under which documents of these tables lie at their link paths.
+
+    ``spark.statemint.documents.dir`` names it; without that setting it is a
+    folder for these tables beside the shared checkpoints, the same on every run.
+    """
+    configured = spark.conf.get(DOCUMENTS_CONF, None)
+    if configured:
+        return configured.rstrip("/")
+    session_folder = checkpoint_dir(spark).rstrip("/")
+    shared = session_folder.rsplit("/", 1)[0]
+    return f"{shared}/statemint-documents/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"

@@ -1,59 +1 @@
-"""Column expressions for statement dates, times, amounts, addresses and forms."""
-
-from statemint.functions.dates import (
-    date_to_ordinal,
-    date_to_yyyymmdd,
-    epoch_job_id,
-    format_hhmmss,
-    generated_stamp,
-    is_real_yyyymmdd,
-    ordinal_to_date,
-    ordinal_to_iso,
-    range_label,
-    yyyymmdd_to_date,
-    yyyymmdd_to_ordinal,
-)
-from statemint.functions.text import (
-    csv_field,
-    csv_record,
-    date_or_dash,
-    download_link,
-    format_amount,
-    job_label,
-    join_address,
-    normalize_format,
-    or_dash,
-    report_path,
-    route_for_format,
-    sign_label,
-    split_credit,
-    split_debit,
-)
-
-__all__ = [
-    "csv_field",
-    "csv_record",
-    "date_or_dash",
-    "date_to_ordinal",
-    "date_to_yyyymmdd",
-    "download_link",
-    "epoch_job_id",
-    "format_amount",
-    "format_hhmmss",
-    "generated_stamp",
-    "is_real_yyyymmdd",
-    "job_label",
-    "join_address",
-    "normalize_format",
-    "or_dash",
-    "ordinal_to_date",
-    "ordinal_to_iso",
-    "range_label",
-    "report_path",
-    "route_for_format",
-    "sign_label",
-    "split_credit",
-    "split_debit",
-    "yyyymmdd_to_date",
-    "yyyymmdd_to_ordinal",
-]
+"""Column expressions of the statement jobs."""

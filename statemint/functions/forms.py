@@ -25,7 +25,7 @@ def _col(c: Column | str) -> Column:
 def parse_integer(c: Column | str) -> Column:
     """The field as a bigint when, trimmed of spaces, it is ASCII digits that fit; else NULL."""
     t = F.btrim(_col(c), F.lit(" "))
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"\A[0-9]+\z"), t.try_cast("bigint"))
 
 
 def form_fields(prefix: str = "") -> dict[str, Column]:

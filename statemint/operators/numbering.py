@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from statemint.config import checkpoint_dir
 
-# Runs (group, partition) at or below this count are broadcast to the join;
-# each is a few dozen bytes, so the bound keeps the broadcast under ~100 MB.
-MAX_BROADCAST_RUNS = 2_000_000
-
 # monotonically_increasing_id() keeps the partition index above bit 33 and the
 # row's position within its partition below.
 _POSITION_BITS = 33
@@ -71,12 +67,9 @@ def number_rows(
     runs = runs.withColumn("_before", F.coalesce(F.sum("_run").over(earlier), F.lit(0)))
     if total:
         runs = runs.withColumn(total, F.sum("_run").over(Window.partitionBy(*partition_by)))
-    runs = runs.drop("_run").cache()
-    if runs.count() <= MAX_BROADCAST_RUNS:
-        runs = F.broadcast(runs)
 
     return (
-        tagged.join(runs, [*partition_by, "_part"])
+        tagged.join(runs.drop("_run"), [*partition_by, "_part"])
         .withColumn(name, F.col("_row_id") - F.col("_first_id") + F.col("_before") + F.lit(1))
         .drop("_row_id", "_part", "_first_id", "_before")
     )
