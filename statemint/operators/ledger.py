@@ -178,9 +178,12 @@ def constraint_reason(scales: dict[str, int] | None = None) -> F.Column:
     )
 
 
-def conform_ledger(tx: DataFrame) -> DataFrame:
-    """Ledger rows that satisfy the declared constraints, typed as declared; repeats kept."""
+def conform_ledger(tx: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Ledger rows that satisfy the declared constraints, typed as declared; repeats kept.
+
+    ``also`` names further columns to pass through.
+    """
     declared = {f.name: f.dataType for f in LEDGER_SCHEMA.fields}
     return tx.where(constraint_reason().isNull()).select(
-        *[F.col(c).try_cast(declared[c]).alias(c) for c in LEDGER_COLUMNS]
+        *also, *[F.col(c).try_cast(declared[c]).alias(c) for c in LEDGER_COLUMNS]
     )

@@ -82,15 +82,15 @@ def audit_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conform_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows that satisfy the declared constraints."""
-    return L.conform_ledger(Tables(spark, tables_dir).ledger)
+    return L.conform_ledger(Tables(spark, tables_dir).ledger_as_stored)
 
 
 def rejected_ledger_rows(tables: Tables) -> DataFrame:
     """Ledger and correction rows that break declared constraints, all columns plus source and reason."""
-    ledger = tables.ledger.select(
+    ledger = tables.ledger_as_stored.select(
         F.lit("ledger").alias("SOURCE"), F.lit(None).cast("bigint").alias("UPDATE_SEQ"), *LEDGER_COLUMNS
     )
-    updates = tables.ledger_updates.select(
+    updates = tables.ledger_updates_as_stored.select(
         F.lit("ledger_updates").alias("SOURCE"), "UPDATE_SEQ", *LEDGER_COLUMNS
     )
     return (
@@ -123,8 +123,8 @@ def load_ledger(spark: SparkSession, tables: Tables, target: str) -> DataFrame:
     """Load ledger and corrections into ``target``: quarantine bad rows, upsert, store clustered."""
     rejected = rejected_ledger_rows(tables)
     write_aside(rejected, "ledger-quarantine")
-    ok = L.constraint_reason().isNull()
-    loaded = upsert_transactions(tables.ledger.where(ok), tables.ledger_updates.where(ok))
+    corrections = L.conform_ledger(tables.ledger_updates_as_stored, ["UPDATE_SEQ", "UPDATED_AT"])
+    loaded = upsert_transactions(L.conform_ledger(tables.ledger_as_stored), corrections)
     write_clustered(loaded, target, LEDGER_KEY)
     return scan_transactions(spark, target)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statemint.config import document_root, work_folder
+from statemint.functions.text import csv_record
 from statemint.operators.ledger import (
     STATEMENT_SOURCE_COLUMNS,
     filter_account,
@@ -16,12 +18,14 @@ from statemint.operators.ledger import (
 from statemint.operators import statements as S
 from statemint.plans import sql as Q
 from statemint.operators.numbering import number_rows
+from statemint.sources import documents
 from statemint.sources.schemas import LEDGER_KEY, REQUEST_KEY
 from statemint.sources.tables import Tables
 
 # The sample request shipped with the service: one account over a year end.
 SAMPLE_ACCOUNT = "125900000000078"
 SAMPLE_START = 20241230
+BUSIEST_NAME = "busiest_account.csv"
 SAMPLE_END = 20250102
 
 
@@ -58,14 +62,31 @@ def busiest_account_statement(tx: DataFrame) -> DataFrame:
     return numbered.select("NO", *statement_columns())
 
 
+def write_statement_csv(lines: DataFrame, documents_dir: str, name: str) -> DataFrame:
+    """Write a numbered statement as one CSV file in line order; many tasks write its parts."""
+    spark = lines.sparkSession
+    staging = work_folder(spark, "staging")
+    key = [F.lit(0).cast("bigint").alias(c) for c in REQUEST_KEY]
+    records = lines.select(*key, F.col("NO").alias("SEQ"), F.concat(csv_record(*lines.columns), F.lit("\n")).alias("BODY"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        chunks = documents.stage_chunks(records.repartitionByRange(n, "SEQ"), staging, "csv")
+        names = spark.range(1).select(*key, F.lit(name).alias("NAME"))
+        return documents.publish(chunks, names, staging, documents_dir, "csv")
+    finally:
+        documents.remove_staging(spark, staging)
+
+
 def account_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sample account's statement over the year end, from the stored ledger."""
     return account_statement(Tables(spark, tables_dir).ledger, SAMPLE_ACCOUNT, SAMPLE_START, SAMPLE_END)
 
 
 def busiest_account_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The busiest account's statement over the ledger's whole period."""
-    return busiest_account_statement(Tables(spark, tables_dir).ledger)
+    """The busiest account's statement over the ledger's whole period, also written as one CSV document."""
+    lines = busiest_account_statement(Tables(spark, tables_dir).ledger)
+    write_statement_csv(lines, f"{document_root(spark, tables_dir)}/reports", BUSIEST_NAME)
+    return lines
 
 
 def batch_statements_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,18 @@ def scan_transactions(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT)
     return _read(spark, LEDGER_SCHEMA, path, fmt)
 
 
+def scan_stored(spark: SparkSession, path: str, declared: T.StructType, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """A table's declared columns with the types they are stored in, for checks before a cast.
+
+    A column missing from the files reads as NULL of its declared type.
+    """
+    stored = spark.read.format(fmt).load(path)
+    present = {c.lower() for c in stored.columns}
+    return stored.select(
+        *[F.col(f.name) if f.name.lower() in present else F.lit(None).cast(f.dataType).alias(f.name) for f in declared.fields]
+    )
+
+
 def scan_ledger_updates(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Ledger corrections: delivery sequence, delivery time and a full ledger row."""
     return _read(spark, LEDGER_UPDATE_SCHEMA, path, fmt)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from statemint.sources import scan
+from statemint.sources.schemas import LEDGER_SCHEMA, LEDGER_UPDATE_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,15 @@ class Tables:
     def ledger_updates(self) -> DataFrame:
         return scan.scan_ledger_updates(self.spark, self.path("ledger_updates"))
 
+    @property
+    def ledger_as_stored(self) -> DataFrame:
+        """The ledger before its values are known to fit the declared types."""
+        return scan.scan_stored(self.spark, self.path("ledger"), LEDGER_SCHEMA)
+
+    @property
+    def ledger_updates_as_stored(self) -> DataFrame:
+        return scan.scan_stored(self.spark, self.path("ledger_updates"), LEDGER_UPDATE_SCHEMA)
+
     @property
     def requests(self) -> DataFrame:
         return scan.scan_requests(self.spark, self.path("requests"))
