@@ -32,6 +32,8 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGNED = 12
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# Words and numbers between separators: a name, however new its words are.
+_NAME = re.compile(r"[+/_=-]*(?:(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+|$))+")
 _SENSITIVE = re.compile(
     r"password|passwd|passphrase|secret|token|credential|bearer|authorization|private|signature|\bpwd\b|key\b", re.IGNORECASE | re.ASCII
 )
@@ -45,7 +47,8 @@ _COMMON = (
 # How far before a candidate a sensitive word counts, and how much text around it primes the dictionary.
 CONTEXT_CHARS = 48
 SURROUNDING_CHARS = 2048
-# Marginal bytes per character of random letters and digits are about 0.75; names and words stay below 0.5.
+# Marginal bytes per character: 0.67 for long random hexadecimal text and near 1 for random letters
+# and digits, but under 0.5 for what the text around or common names already hold.
 NOVEL_FROM = 0.62
 
 
@@ -88,8 +91,7 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
         start, end = m.span()
         while ahead.start < end:
             reached, ahead = max(reached, ahead.end), next(taken)
-        kinds = sum(bool(re.search(c, m[0])) for c in ("[a-z]", "[A-Z]", "[0-9]"))
-        if reached > start or kinds < 2 or not re.search("[0-9]", m[0]):
+        if reached > start or _NAME.fullmatch(m[0]):
             continue
         if _SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start) and novelty(text, start, end) >= NOVEL_FROM:
             found.append(Span(NOVEL, start, end))
