@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statemint.llm.components import connected_components
 from statemint.llm.words import text_slices
 from statemint.operators.numbering import number_rows
 
@@ -95,7 +94,7 @@ def _originals(parsed: DataFrame) -> DataFrame:
     events = says.join(wanted, ["part", "digest"], "left_semi").union(asks)
     low, high = parsed.agg(F.min("sent"), F.max("sent")).first()
     width = max(1, -(-((high or 0) - (low or 0) + 1) // TIME_BLOCKS))
-    events = events.withColumn("block", F.expr(f"(at.sent - {low or 0}) div {width}"))
+    events = events.withColumn("block", F.expr(f"(at.sent - {low or 0}) div {width}")).repartition("part", "digest", "block")
 
     said_at = F.when(~F.col("asks"), F.col("at"))
     # Questions sort before statements at the same place, so no message answers itself.
@@ -112,14 +111,29 @@ def _originals(parsed: DataFrame) -> DataFrame:
     return best.select("id", F.col("original.id").alias("parent"))
 
 
+def _first_messages(replies: DataFrame) -> DataFrame:
+    """``id`` and ``first``: the message that began each reply's conversation.
+
+    Every reply knows its parent; each round it takes over what that one
+    knows, which doubles the distance, so few rounds reach any depth.
+    """
+    known = replies.select("id", F.col("parent").alias("first")).checkpoint()
+    while True:
+        further = known.select(F.col("id").alias("first"), F.col("first").alias("further"))
+        known = known.join(further, "first", "left").select("id", F.coalesce("further", "first").alias("first"), "further").checkpoint()
+        if known.where("further is not null").isEmpty():
+            return known.select("id", "first")
+        known = known.drop("further")
+
+
 def link_conversations(messages: DataFrame, text: str = "text", key: str = "message_id", sent: str = "sent") -> DataFrame:
     """Messages as turns of conversations: ``conversation``, ``turn`` (from 1), key, ``parent``, ``depth``, ``text``.
 
     ``key`` and ``sent`` are whole numbers. ``text`` is what the message says
     itself, without quotes and the lines that introduce them; ``depth`` its
     deepest quote level. ``parent`` is the latest earlier message that said the
-    quoted passage, or NULL. ``conversation`` is the smallest key of all linked
-    messages, and turns follow the time sent, then the key, so a reply always
+    quoted passage, or NULL. ``conversation`` is the key of the first
+    message of all linked ones, and turns follow the time sent, then the key, so a reply always
     comes after its original. A message without a link is a conversation of
     its own, as are NULL and empty texts. Keys must be unique: of rows that
     share one, the row with the smallest time and text counts. Rows with a
@@ -134,8 +148,7 @@ def link_conversations(messages: DataFrame, text: str = "text", key: str = "mess
         _parse, f"id long, sent long, text string, depth int, says {PARTS}, quotes {PARTS}"
     ).checkpoint()
     replies = _originals(parsed).checkpoint()
-    whole = connected_components(replies.select(F.col("id").alias("a"), F.col("parent").alias("b")))
     turns = parsed.select("id", "sent", "text", "depth").join(replies, "id", "left")
-    turns = turns.join(whole.withColumnRenamed("node", "id"), "id", "left").withColumn("conversation", F.coalesce("root", "id"))
-    numbered = number_rows(turns.drop("root"), ["conversation"], ["sent", "id"], name="turn")
+    turns = turns.join(_first_messages(replies), "id", "left").withColumn("conversation", F.coalesce("first", "id"))
+    numbered = number_rows(turns.drop("first"), ["conversation"], ["sent", "id"], name="turn")
     return numbered.select("conversation", "turn", F.col("id").alias(key), "parent", "depth", "text")
