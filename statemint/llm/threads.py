@@ -115,15 +115,20 @@ def _first_messages(replies: DataFrame) -> DataFrame:
     """``id`` and ``first``: the message that began each reply's conversation.
 
     Every reply knows its parent; each round it takes over what that one
-    knows, which doubles the distance, so few rounds reach any depth.
+    knows, which doubles the distance, so few rounds reach any depth. Replies
+    that have arrived drop out.
     """
-    known = replies.select("id", F.col("parent").alias("first")).checkpoint()
+    going, arrived = replies.select("id", F.col("parent").alias("first")), None
+    known = going
     while True:
         further = known.select(F.col("id").alias("first"), F.col("first").alias("further"))
-        known = known.join(further, "first", "left").select("id", F.coalesce("further", "first").alias("first"), "further").checkpoint()
-        if known.where("further is not null").isEmpty():
-            return known.select("id", "first")
-        known = known.drop("further")
+        step = going.join(further, "first", "left").select("id", "first", "further").checkpoint()
+        there = step.where("further is null").select("id", "first")
+        arrived = there if arrived is None else arrived.union(there)
+        going = step.where("further is not null").select("id", F.col("further").alias("first"))
+        if going.isEmpty():
+            return arrived
+        known = arrived.union(going)
 
 
 def link_conversations(messages: DataFrame, text: str = "text", key: str = "message_id", sent: str = "sent") -> DataFrame:
