@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 DOCUMENTS_CONF = "spark.statemint.documents.dir"
+STREAMS_CONF = "spark.statemint.streams.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -37,6 +38,23 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base}/statemint/{purpose}-{uuid.uuid4().hex}"
 
 
+def stream_folder(spark: SparkSession, purpose: str, tables_dir: str) -> str:
+    """Where a stream over these tables keeps its progress and results.
+
+    Under the folder that ``spark.statemint.streams.dir`` names it is the same
+    on every run, so the stream resumes where it stopped. Without that setting
+    it is a new work folder, and the stream starts from the beginning.
+    """
+    configured = spark.conf.get(STREAMS_CONF, None)
+    if not configured:
+        return work_folder(spark, purpose)
+    return f"{configured.rstrip('/')}/{_tables_id(tables_dir)}/{purpose}"
+
+
+def _tables_id(tables_dir: str) -> str:
+    return hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def document_root(spark: SparkSession, tables_dir: str) -> str:
     """The lasting folder under which documents of these tables lie at their link paths.
 
@@ -48,4 +66,4 @@ def document_root(spark: SparkSession, tables_dir: str) -> str:
         return configured.rstrip("/")
     session_folder = checkpoint_dir(spark).rstrip("/")
     shared = session_folder.rsplit("/", 1)[0]
-    return f"{shared}/statemint-documents/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    return f"{shared}/statemint-documents/{_tables_id(tables_dir)}"

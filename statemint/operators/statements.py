@@ -5,13 +5,15 @@ A request asks for one account's ledger rows from ``START_DATE`` to
 ledger days it covers (clipped to the ledger's own span), which turns the
 match into an equi-join on ``(account, day)``. That join shuffles on both
 columns, so the busiest account's rows spread over its 30 days and AQE can
-split any day that is still too large. Line counts never shuffle the ledger
-rows themselves: ledger keys are counted per account and day first, and the
-small count table is joined to the requests.
+split any day that is still too large. Only the requested part of the ledger
+is touched: the outermost requested accounts and days are literal bounds that
+reach the Parquet scan. Line counts shuffle just the keys of requested
+account days, and the small count table is joined to the requests.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +35,8 @@ from statemint.sources.schemas import LEDGER_KEY, REQUEST_KEY
 # Lines per PDF page: the first page also carries the customer block.
 FIRST_PAGE_LINES = 25
 PAGE_LINES = 40
+# Requested account days that are broadcast to the ledger's tasks (about 10 MB); more are joined by a shuffle.
+BROADCAST_DAYS = 200_000
 
 
 @dataclass(frozen=True)
@@ -65,8 +69,8 @@ def bounds_valid() -> Column:
     return F.col("START_ORD").isNotNull() & F.col("END_ORD").isNotNull()
 
 
-def request_days(req: DataFrame, span: LedgerSpan) -> DataFrame:
-    """``(JOB_ID, NIP, ACCTNO, TRDATE)`` for every ledger day a request covers.
+def request_days(req: DataFrame, span: LedgerSpan, keep: Sequence[str] = REQUEST_KEY) -> DataFrame:
+    """``(*keep, ACCTNO, TRDATE)`` for every ledger day a request covers.
 
     Only requests with valid bounds and an account expand; a reversed range
     expands to nothing. When every ledger date is a real day the expansion
@@ -74,9 +78,7 @@ def request_days(req: DataFrame, span: LedgerSpan) -> DataFrame:
     so the match is exactly ``TRDATE BETWEEN START_ORD AND END_ORD``.
     """
     if span.first is None:
-        return req.sparkSession.createDataFrame(
-            [], "JOB_ID bigint, NIP bigint, ACCTNO bigint, TRDATE int"
-        )
+        return req.where(F.lit(False)).select(*keep, "ACCTNO", F.lit(0).alias("TRDATE"))
     b = with_bounds(req) if "START_ORD" not in req.columns else req
     lo = F.greatest(F.col("START_ORD"), F.lit(span.first))
     hi = F.least(F.col("END_ORD"), F.lit(span.last))
@@ -89,14 +91,32 @@ def request_days(req: DataFrame, span: LedgerSpan) -> DataFrame:
         days = F.sequence(lo, hi)
     return (
         b.where(bounds_valid() & F.col("ACCTNO").isNotNull() & (lo <= hi))
-        .select(*REQUEST_KEY, "ACCTNO", F.explode(days).alias("TRDATE"))
+        .select(*keep, "ACCTNO", F.explode(days).alias("TRDATE"))
     )
 
 
-def daily_line_counts(tx: DataFrame) -> DataFrame:
-    """Distinct ledger rows per ``(TRACCT, TRDATE)``; copies share a key, so keys are counted."""
+def requested_ledger(tx: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ledger between the outermost requested accounts and days, and ``days`` ready to join it.
+
+    One pass over the requests finds the bounds and counts the days, so the
+    days are only broadcast when their real number is small.
+    """
+    b = days.agg(
+        F.min("ACCTNO").alias("a"), F.max("ACCTNO").alias("z"),
+        F.min("TRDATE").alias("first"), F.max("TRDATE").alias("last"), F.count(F.lit(1)).alias("n"),
+    ).first()
+    inside = F.col("TRACCT").between(b["a"], b["z"]) & F.col("TRDATE").between(b["first"], b["last"])
+    return tx.where(inside), days.hint("broadcast" if b["n"] <= BROADCAST_DAYS else "merge")
+
+
+def daily_line_counts(tx: DataFrame, days: DataFrame) -> DataFrame:
+    """Distinct ledger rows of each requested ``(TRACCT, TRDATE)``; copies share a key, so keys are counted."""
+    wanted = days.select(F.col("ACCTNO").alias("TRACCT"), "TRDATE")
     return (
         tx.select(*LEDGER_KEY)
+        .join(wanted, ["TRACCT", "TRDATE"], "left_semi")
+        # By the whole key, so that no busy account or day meets in one task.
+        .repartition(*LEDGER_KEY)
         .distinct()
         .groupBy("TRACCT", "TRDATE")
         .agg(F.count(F.lit(1)).alias("DAY_LINES"))
@@ -105,10 +125,9 @@ def daily_line_counts(tx: DataFrame) -> DataFrame:
 
 def statement_line_counts(tx: DataFrame, req: DataFrame, span: LedgerSpan | None = None) -> DataFrame:
     """``LINES`` per request, zero included (invalid bounds, reversed ranges, unknown accounts)."""
-    span = span or ledger_span(tx)
+    tx, days = requested_ledger(tx, request_days(req, span or ledger_span(tx)))
     per_request = (
-        request_days(req, span)
-        .join(daily_line_counts(tx).withColumnRenamed("TRACCT", "ACCTNO"), ["ACCTNO", "TRDATE"])
+        days.join(daily_line_counts(tx, days).withColumnRenamed("TRACCT", "ACCTNO"), ["ACCTNO", "TRDATE"])
         .groupBy(*REQUEST_KEY)
         .agg(F.sum("DAY_LINES").alias("LINES"))
     )
@@ -161,8 +180,7 @@ def statement_lines(
     Ledger copies are removed inside the numbering shuffle; a ledger row in
     several overlapping requests appears once in each.
     """
-    span = span or ledger_span(tx)
-    days = request_days(req, span)
+    tx, days = requested_ledger(tx, request_days(req, span or ledger_span(tx)))
     rows = tx.select(*STATEMENT_SOURCE_COLUMNS)
     matched = days.join(
         rows.withColumnRenamed("TRACCT", "ACCTNO"), ["ACCTNO", "TRDATE"]
@@ -210,6 +228,33 @@ def statement_csv_lines(tx: DataFrame, req: DataFrame) -> DataFrame:
     return lines.select(*REQUEST_KEY, "NO", csv_record(F.col("NO"), *statement_columns()).alias("RECORD"))
 
 
+def statement_disclosures(tx: DataFrame, req: DataFrame, acct: DataFrame) -> DataFrame:
+    """Who received which account's data: one row per account and requester with a delivered ledger row.
+
+    Delivered statements are ``COMPLETED`` requests with valid bounds.
+    Requests for the same period are folded first; a ledger row in several
+    overlapping statements counts once in ``LINES_SEEN``. ``CIFNO`` is NULL
+    for an unknown account or owner.
+    """
+    who, period = ["ACCTNO", "NIP"], ["START_ORD", "END_ORD"]
+    delivered = with_bounds(req.where(F.col("JOB_STATUS") == COMPLETED)).groupBy(*who, *period).agg(
+        F.count(F.lit(1)).alias("REQUESTS"), F.min("REQ_DATE").alias("FIRST"), F.max("REQ_DATE").alias("LAST")
+    )
+    tx, days = requested_ledger(tx, request_days(delivered, ledger_span(tx), ["NIP", *period, "REQUESTS", "FIRST", "LAST"]))
+    seen = days.join(daily_line_counts(tx, days).withColumnRenamed("TRACCT", "ACCTNO"), ["ACCTNO", "TRDATE"])
+    lines = (
+        seen.groupBy(*who, "TRDATE").agg(F.max("DAY_LINES").alias("DAY_LINES"))
+        .groupBy(*who).agg(F.sum("DAY_LINES").alias("LINES_SEEN"))
+    )
+    statements = seen.select(*who, *period, "REQUESTS", "FIRST", "LAST").distinct().groupBy(*who).agg(
+        F.sum("REQUESTS").alias("REQUESTS"), F.min("FIRST").alias("FIRST_REQ_DATE"), F.max("LAST").alias("LAST_REQ_DATE")
+    )
+    owners = acct.groupBy("ACCTNO").agg(F.min("CIFNO").alias("CIFNO"))
+    return statements.join(lines, who).join(owners, "ACCTNO", "left").select(
+        *who, "CIFNO", "REQUESTS", "LINES_SEEN", "FIRST_REQ_DATE", "LAST_REQ_DATE"
+    )
+
+
 def daily_line_sketches(tx: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of ledger keys per ``(TRACCT, TRDATE)``, built map-side."""
     key_hash = F.xxhash64(*LEDGER_KEY)
@@ -225,9 +270,9 @@ def statement_size_estimate(tx: DataFrame, req: DataFrame) -> DataFrame:
     """
     span = ledger_span(tx)
     pending = with_bounds(req.where(F.col("JOB_STATUS") == "SUBMITTED")).where(bounds_valid())
+    tx, days = requested_ledger(tx, request_days(pending, span))
     estimates = (
-        request_days(pending, span)
-        .join(daily_line_sketches(tx).withColumnRenamed("TRACCT", "ACCTNO"), ["ACCTNO", "TRDATE"])
+        days.join(daily_line_sketches(tx).withColumnRenamed("TRACCT", "ACCTNO"), ["ACCTNO", "TRDATE"])
         .groupBy(*REQUEST_KEY)
         .agg(F.hll_sketch_estimate(F.hll_union_agg("SKETCH")).alias("EST"))
     )

@@ -1,4 +1,4 @@
-"""Ledger reports: daily volume, running balances and the log of corrections."""
+"""Ledger reports: daily volume, running balances, the log of corrections and disclosed statements."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statemint.operators.numbering import number_rows
+from statemint.operators.statements import statement_disclosures
+from statemint.plans import sql as Q
 from statemint.sources.schemas import LEDGER_COLUMNS, LEDGER_KEY
 from statemint.sources.tables import Tables
 
@@ -81,6 +83,12 @@ def correction_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correction_log(t.ledger, t.ledger_updates)
 
 
+def statement_disclosures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which requester received which account's data through delivered statements, for privacy audits."""
+    t = Tables(spark, tables_dir)
+    return statement_disclosures(t.ledger, t.requests, t.accounts)
+
+
 # DuckDB queries stating the expected result of the jobs above.
 DAILY_VOLUME_SQL = """
 SELECT rank() OVER (ORDER BY LINES DESC) AS RANK, TRACCT, TRDATE, LINES
@@ -91,3 +99,14 @@ SELECT TRACCT, TRDATE, TRTIME, SEQ_NUMB, MOVEMENT::DECIMAL(38,2) AS MOVEMENT,
   (sum(MOVEMENT) OVER (PARTITION BY TRACCT ORDER BY TRDATE, TRTIME, SEQ_NUMB))::DECIMAL(38,2) AS BALANCE
 FROM (SELECT *, coalesce(KREDIT, 0) - coalesce(DEBIT, 0) AS MOVEMENT FROM (SELECT DISTINCT * FROM ledger))
 """
+STATEMENT_DISCLOSURES_SQL = f"""
+WITH seen AS (
+  SELECT r.ACCTNO, r.NIP, r.JOB_ID, r.REQ_DATE, l.TRDATE, l.TRTIME, l.SEQ_NUMB
+  FROM requests r JOIN (SELECT DISTINCT TRACCT, TRDATE, TRTIME, SEQ_NUMB FROM ledger) l
+    ON l.TRACCT = r.ACCTNO AND l.TRDATE BETWEEN {Q.ordinal('r.START_DATE')} AND {Q.ordinal('r.END_DATE')}
+  WHERE r.JOB_STATUS = 'COMPLETED')
+SELECT s.ACCTNO, s.NIP, any_value(a.CIFNO) AS CIFNO, count(DISTINCT s.JOB_ID) AS REQUESTS,
+  count(DISTINCT (s.TRDATE, s.TRTIME, s.SEQ_NUMB)) AS LINES_SEEN,
+  min(s.REQ_DATE) AS FIRST_REQ_DATE, max(s.REQ_DATE) AS LAST_REQ_DATE
+FROM seen s LEFT JOIN accounts a ON a.ACCTNO = s.ACCTNO GROUP BY s.ACCTNO, s.NIP
+"""

@@ -14,13 +14,14 @@ split into batches or on the order files arrived in.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statemint.config import work_folder
-from statemint.operators.requests import parse_forms
+from statemint.config import document_root, stream_folder
+from statemint.operators.requests import parse_forms, pending_requests
 from statemint.operators.upsert import (
     apply_request_changes,
     combine_request_changes,
@@ -31,7 +32,7 @@ from statemint.operators.upsert import (
 from statemint.plans import fulfil as _fulfil
 from statemint.plans import ledger_jobs as _ledger
 from statemint.plans import request_jobs as _requests
-from statemint.plans.fulfil import fulfil_requests
+from statemint.plans.fulfil import REPORT_ROOT, fulfil_requests
 from statemint.sources.documents import folder_exists
 from statemint.sources.schemas import (
     LEDGER_COLUMNS,
@@ -69,11 +70,17 @@ def run_to_end(stream: DataFrame, handle, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All batch summaries written under ``root`` (none yet gives an empty table)."""
+def _read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """All batch summaries written under ``root``, or those of batches earlier than ``before``.
+
+    None yet gives an empty table.
+    """
     if not folder_exists(root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root)
+    rows = spark.read.schema(schema).parquet(root)
+    if before is not None:
+        rows = rows.where(F.col("batch").cast("long") < before)
+    return rows.select(*schema.names)
 
 
 # --- ledger corrections -----------------------------------------------------
@@ -114,7 +121,7 @@ def ledger_update_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger after streaming in its stored corrections."""
     t = Tables(spark, tables_dir)
     return ledger_update_stream(
-        spark, t.ledger, tables_dir, "ledger_updates.parquet", work_folder(spark, "ledger-stream")
+        spark, t.ledger, tables_dir, "ledger_updates.parquet", stream_folder(spark, "ledger-stream", tables_dir)
     ).select(*LEDGER_COLUMNS)
 
 
@@ -157,7 +164,7 @@ def request_update_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """The queue after streaming in its stored changes."""
     t = Tables(spark, tables_dir)
     return request_update_stream(
-        spark, t.requests, tables_dir, "request_updates.parquet", work_folder(spark, "request-stream")
+        spark, t.requests, tables_dir, "request_updates.parquet", stream_folder(spark, "request-stream", tables_dir)
     )
 
 
@@ -195,7 +202,11 @@ def submit_request_stream(
     state: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Accept arriving forms into the queue; rejected forms go to a quarantine folder per batch."""
+    """Accept arriving forms into the queue; rejected forms go to a quarantine folder per batch.
+
+    The queue after this run is stored as a new table under ``requests`` in
+    the state folder, the newest one last by name, and returned.
+    """
     accepted_root = f"{state}/accepted"
     rejected_root = f"{state}/rejected"
 
@@ -213,7 +224,7 @@ def submit_request_stream(
     stream = file_stream(spark, RAW_REQUEST_SCHEMA, forms_folder, pattern, files_per_batch)
     run_to_end(stream, handle, f"{state}/checkpoint")
     latest = _latest_submission(_read_batches(spark, accepted_root, _SUBMISSION_SCHEMA).select(*REQUEST_KEY, "w"))
-    return latest.select(
+    queue = latest.select(
         *REQUEST_KEY,
         F.col("w.ACCTNO").alias("ACCTNO"),
         F.col("w.START_DATE").alias("START_DATE"),
@@ -223,11 +234,14 @@ def submit_request_stream(
         F.lit(None).cast("string").alias("LINK_DOWNLOAD"),
         F.col("w.TYPE").alias("TYPE"),
     ).select(*REQUEST_COLUMNS)
+    stored = f"{state}/requests/{time.time_ns():020d}"
+    queue.write.parquet(stored)
+    return spark.read.parquet(stored)
 
 
 def submit_request_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The queue built from streaming in the stored request forms."""
-    return submit_request_stream(spark, tables_dir, "raw_requests.parquet", work_folder(spark, "form-stream"))
+    return submit_request_stream(spark, tables_dir, "raw_requests.parquet", stream_folder(spark, "form-stream", tables_dir))
 
 
 # --- answering requests -----------------------------------------------------
@@ -244,26 +258,45 @@ def fulfil_request_stream(
     state: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Answer requests as they arrive; each batch's outcomes are stored under its id."""
-    outcomes_root = f"{state}/outcomes"
+    """Answer requests as they arrive, each once; returns the outcomes so far.
+
+    A request delivered again, in the same batch or a later one, keeps its
+    first answer. Each batch's outcomes are stored under ``outcomes`` and its
+    answered requests, with their new status and link, under ``requests``. A
+    replayed batch prints the time at which it first ran, so that its
+    documents come out the same.
+    """
+    outcomes_root, schema = f"{state}/outcomes", T._parse_datatype_string(_OUTCOME_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run = fulfil_requests(
-            spark, tables, documents_dir, _dt.datetime.now(_dt.timezone.utc), requests=batch
-        )
+        answered = _read_batches(spark, outcomes_root, schema, before=batch_id).select(*REQUEST_KEY)
+        fresh = pending_requests(batch).dropDuplicates(REQUEST_KEY).join(answered, REQUEST_KEY, "left_anti").checkpoint()
+        run = fulfil_requests(spark, tables, documents_dir, _first_run(spark, state, batch_id), requests=fresh)
+        answers = run.outcomes.select(*REQUEST_KEY, "JOB_STATUS", "LINK_DOWNLOAD")
+        completed = fresh.drop("JOB_STATUS", "LINK_DOWNLOAD").join(answers, REQUEST_KEY).select(*REQUEST_COLUMNS)
+        completed.write.mode("overwrite").parquet(_batch_path(f"{state}/requests", batch_id))
         run.outcomes.write.mode("overwrite").parquet(_batch_path(outcomes_root, batch_id))
 
     stream = file_stream(spark, REQUEST_SCHEMA, requests_folder, pattern, files_per_batch)
     run_to_end(stream, handle, f"{state}/checkpoint")
-    schema = T._parse_datatype_string(_OUTCOME_SCHEMA)
-    return _read_batches(spark, outcomes_root, schema).select(*[f.name for f in schema.fields])
+    return _read_batches(spark, outcomes_root, schema)
+
+
+def _first_run(spark: SparkSession, state: str, batch_id: int) -> _dt.datetime:
+    """When the batch was first handled; stored, so that a replay sees the same time."""
+    path = _batch_path(f"{state}/started", batch_id)
+    if not folder_exists(f"{path}/_SUCCESS"):
+        now = spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("at"))
+        now.write.mode("overwrite").parquet(path)
+    micros = spark.read.parquet(path).first()["at"]
+    return _dt.datetime.fromtimestamp(micros // 1_000_000, _dt.timezone.utc)
 
 
 def fulfil_request_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcomes of answering the stored requests as a stream."""
-    state = work_folder(spark, "fulfil-stream")
+    """Outcomes of answering the stored requests as a stream; documents lie at their link paths."""
     return fulfil_request_stream(
-        spark, Tables(spark, tables_dir), tables_dir, "requests.parquet", f"{state}/reports", state
+        spark, Tables(spark, tables_dir), tables_dir, "requests.parquet",
+        document_root(spark, tables_dir) + REPORT_ROOT, stream_folder(spark, "fulfil-stream", tables_dir),
     )
 
 

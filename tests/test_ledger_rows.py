@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import re
 import tempfile
 from decimal import Decimal
 
@@ -11,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from statemint.functions.forms import parse_integer
+from statemint.operators.statements import statement_line_counts
 from statemint.plans import ledger_jobs, ledger_reports
 from statemint.plans.statement import busiest_account_statement, write_statement_csv
 from statemint.sources.schemas import LEDGER_SCHEMA, LEDGER_UPDATE_SCHEMA
+from statemint.sources.tables import Tables
 
 KEY = (1, 2025001, 90000)
 
@@ -68,3 +71,12 @@ def test_busiest_statement_is_one_csv_file_in_order(spark):
 def test_form_fields_are_digits_only(spark, typed, value):
     row = spark.createDataFrame([(typed,)], "field string").select(parse_integer("field").alias("value")).first()
     assert row.value == value
+
+
+def test_a_few_requests_read_only_their_part_of_the_ledger(spark, sf001):
+    t = Tables(spark, sf001)
+    few = t.requests.where("ACCTNO is not null and JOB_STATUS = 'SUBMITTED'").orderBy("JOB_ID", "NIP").limit(3)
+    plan = statement_line_counts(t.ledger, few)._jdf.queryExecution().executedPlan().toString()
+    scan = plan[plan.index("LeftSemi") :]
+    assert re.search(r"DataFilters: \[.*TRACCT#\d+L >= \d+", scan), "account bounds must reach the ledger's scan"
+    assert plan.index("REPARTITION_BY_COL") < plan.index("LeftSemi"), "other accounts must go before the shuffle"

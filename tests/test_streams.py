@@ -64,3 +64,33 @@ def test_form_stream_restart_equals_batch(spark, sf001):
     assert spark_rows(resumed) == spark_rows(batch.select(*resumed.columns))
     rejected = spark.read.parquet(f"{state}/rejected").count()
     assert rejected == parse_forms(raw).where(~F.col("ACCEPTED")).count()
+    stored = sorted(os.listdir(f"{state}/requests"))
+    assert len(stored) == 2
+    assert spark_rows(spark.read.parquet(f"{state}/requests/{stored[-1]}")) == spark_rows(resumed)
+
+
+def _documents(folder):
+    return {name: open(os.path.join(folder, name), "rb").read() for name in os.listdir(folder)}
+
+
+def test_requests_are_answered_once_and_a_replay_leaves_the_same_documents(spark, odd):
+    t = Tables(spark, odd)
+    asked = t.requests.where("JOB_STATUS = 'SUBMITTED'").dropDuplicates(["JOB_ID", "NIP"])
+    inbox, reports = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    state = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "state")
+    _split(asked, inbox, "asked-a", 1)
+    first = spark_rows(ST.fulfil_request_stream(spark, t, inbox, "asked-*", reports, state))
+    assert sum(first.values()) == asked.count()
+    documents = _documents(reports)
+    assert documents
+    # The stream stops after its work but before it notes the batch as done, so the batch is replayed.
+    for name in os.listdir(f"{state}/checkpoint/commits"):
+        os.remove(f"{state}/checkpoint/commits/{name}")
+    _split(asked, inbox, "asked-b", 1)  # every request is delivered again
+    again = ST.fulfil_request_stream(spark, t, inbox, "asked-*", reports, state)
+    assert spark_rows(again) == first
+    assert _documents(reports) == documents
+    stored = spark.read.parquet(f"{state}/requests")
+    assert spark_rows(stored.select("JOB_ID", "NIP", "JOB_STATUS", "LINK_DOWNLOAD")) == spark_rows(
+        again.select("JOB_ID", "NIP", "JOB_STATUS", "LINK_DOWNLOAD")
+    )
