@@ -31,7 +31,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGNED = 12
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# The last line of a key block may be shorter than other candidates.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}|(?<=\n)[A-Za-z0-9+/=]{1,19}(?=\r?\n-----END )")
+MIN_CANDIDATE = 20
+# What may stand between the parts of one secret: line breaks, also escaped ones, dots and quotes.
+_WITHIN_SECRET = re.compile(r"""(?:\\[rn]|[\s."'\\])*""")
 # Words and numbers between separators: a name, however new its words are.
 _NAME = re.compile(r"[+/_=-]*(?:(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+|$))+")
 _SENSITIVE = re.compile(
@@ -84,16 +88,29 @@ def novelty(text: str, start: int, end: int) -> float:
 
 
 def novel_spans(text: str, known: list[Span]) -> list[Span]:
-    """Incompressible strings in a sensitive context that no known span touches."""
+    """Incompressible strings in a sensitive context that no known span touches.
+
+    The context reaches from one candidate to the next while only line breaks,
+    dots or quotes lie between them, as in key blocks and signed tokens.
+    """
     found, taken = [], iter([*known, Span("", len(text) + 1, len(text) + 1)])
     reached, ahead = 0, next(taken)
+    sensitive, before = False, 0
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
         while ahead.start < end:
             reached, ahead = max(reached, ahead.end), next(taken)
-        if reached > start or _NAME.fullmatch(m[0]):
+        follows = sensitive and _WITHIN_SECRET.fullmatch(text, before, start) is not None
+        sensitive = follows or _SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start) is not None
+        before = end
+        if not sensitive or reached > start:
             continue
-        if _SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start) and novelty(text, start, end) >= NOVEL_FROM:
+        if end - start < MIN_CANDIDATE:
+            # Too short to measure: it is what the line before it is.
+            novel = follows and bool(found) and _WITHIN_SECRET.fullmatch(text, found[-1].end, start) is not None
+        else:
+            novel = not _NAME.fullmatch(m[0]) and novelty(text, start, end) >= NOVEL_FROM
+        if novel:
             found.append(Span(NOVEL, start, end))
     return found
 
