@@ -4,13 +4,13 @@ Three patterns find secrets with a known shape. Other strings are judged by
 novelty: a candidate near a word that announces a secret is compressed with a
 zstandard dictionary made of the text around it, the document's own
 identifiers and common programming words. A string that costs nearly as many
-bytes as random characters is neither a name nor a copy of one, and is
-reported.
+bytes as random characters is no name, and is reported with all its copies.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -75,9 +75,24 @@ def patterned_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: s.start)
 
 
+def _value(candidate: str) -> str:
+    """What stands after the last equals sign, padding aside, if that is long enough to be a candidate."""
+    value = candidate[candidate.rstrip("=").rfind("=") + 1 :]
+    return value if len(value) >= MIN_CANDIDATE else candidate
+
+
 def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes that the candidate adds, per character, given the text around it."""
-    before, after = text[max(0, start - SURROUNDING_CHARS) : start], text[end : end + SURROUNDING_CHARS]
+    """Compressed bytes that the candidate adds, per character, given the text around it.
+
+    Copies of the candidate, or of the value it assigns, say nothing about
+    it and are blanked out first.
+    """
+    # Wide enough to hold copies that the border would cut.
+    reach = SURROUNDING_CHARS + end - start
+    value = _value(text[start:end])
+    blank = " " * len(value)
+    before = text[max(0, start - reach) : start].replace(value, blank)[-SURROUNDING_CHARS:]
+    after = text[end : end + reach].replace(value, blank)[:SURROUNDING_CHARS]
     content = _COMMON + after.encode() + before.encode()
     primed = zstandard.ZstdCompressor(
         level=9, dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
@@ -115,12 +130,37 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
     return found
 
 
+def with_copies(text: str, known: list[Span], novel: list[Span]) -> list[Span]:
+    """The novel spans and all other places of the same strings that no known span touches."""
+    values = defaultdict(set)
+    for span in novel:
+        value = _value(text[span.start : span.end])
+        if len(value) >= MIN_CANDIDATE:
+            values[value[:MIN_CANDIDATE]].add(value)
+    if not values:
+        return novel
+    found, taken = list(novel), iter(sorted([*known, *novel, Span("", len(text) + 1, len(text) + 1)], key=lambda s: s.start))
+    reached, ahead = 0, next(taken)
+    # A copy has the characters of a candidate, so it lies within one.
+    for m in _CANDIDATE.finditer(text):
+        at = m.start()
+        while at <= m.end() - MIN_CANDIDATE:
+            same = [v for v in values.get(text[at : at + MIN_CANDIDATE], ()) if text.startswith(v, at)]
+            end = at + max(map(len, same), default=0)
+            while same and ahead.start < end:
+                reached, ahead = max(reached, ahead.end), next(taken)
+            if same and reached <= at:
+                found.append(Span(NOVEL, at, end))
+            at = max(at + 1, end)
+    return found
+
+
 def find_spans(text: str | None) -> list[Span]:
     """All secrets of one text by start; patterned ones come first at equal starts."""
     if not text:
         return []
     known = patterned_spans(text)
-    return sorted(known + novel_spans(text, known), key=lambda s: s.start)
+    return sorted(known + with_copies(text, known, novel_spans(text, known)), key=lambda s: s.start)
 
 
 SPANS = "array<struct<kind:string,start:long,end:long>>"
