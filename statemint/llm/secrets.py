@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,8 +37,17 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}|(?<=\n)[A-Za-z0-9+/=]{1,19}(?=\r
 MIN_CANDIDATE = 20
 # What may stand between the parts of one secret: line breaks, also escaped ones, dots and quotes.
 _WITHIN_SECRET = re.compile(r"""(?:\\[rn]|[\s."'\\])*""")
-# Words and numbers between separators: a name, however new its words are.
+# Letters and numbers between separators: a name, however new it is, if the letters form words.
 _NAME = re.compile(r"[+/_=-]*(?:(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+|$))+")
+_LETTERS = re.compile(r"[a-z]+")
+# Each letter and those that often follow it: 87% of the letter pairs in names and English words, 28% of random ones.
+_FOLLOWERS = (
+    "abcdgilmnprsty baeilou caehiklortu dadeios eacdefgilmnprstvx faefiloru ger haeio iabcdefglmnoprstvz ke ladeilostuy "
+    "maeimop nacdefgiostu ocdglmnoprstuvw paeiloprtuy qu racdeikmnorstuy sacehilopstu tacehilorstuy uabelmnprst vaei wi xet yp ze"
+)
+_PAIRS = frozenset(own[0] + after for own in _FOLLOWERS.split() for after in own[1:])
+# Share of such pairs from which letters count as words: in the whole string, and in each of its long parts.
+WORDS_FROM, PART_FROM, LONG_PART = 0.6, 0.5, 8
 _SENSITIVE = re.compile(
     r"password|passwd|passphrase|secret|token|credential|bearer|authorization|private|signature|\bpwd\b|key\b", re.IGNORECASE | re.ASCII
 )
@@ -75,6 +85,16 @@ def patterned_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: s.start)
 
 
+def is_name(candidate: str) -> bool:
+    """Whether a string consists of words and numbers. About 1 in 150 random strings of 20 letters passes too."""
+    if not _NAME.fullmatch(candidate):
+        return False
+    parts = [(sum(a + b in _PAIRS for a, b in pairwise(part)), len(part) - 1) for part in _LETTERS.findall(candidate.lower())]
+    return sum(known for known, _ in parts) >= WORDS_FROM * sum(pairs for _, pairs in parts) and all(
+        known >= PART_FROM * pairs for known, pairs in parts if pairs >= LONG_PART
+    )
+
+
 def _value(candidate: str) -> str:
     """What stands after the last equals sign, padding aside, if that is long enough to be a candidate."""
     value = candidate[candidate.rstrip("=").rfind("=") + 1 :]
@@ -124,7 +144,7 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
             # Too short to measure: it is what the line before it is.
             novel = follows and bool(found) and _WITHIN_SECRET.fullmatch(text, found[-1].end, start) is not None
         else:
-            novel = not _NAME.fullmatch(m[0]) and novelty(text, start, end) >= NOVEL_FROM
+            novel = not is_name(m[0]) and novelty(text, start, end) >= NOVEL_FROM
         if novel:
             found.append(Span(NOVEL, start, end))
     return found
