@@ -3,8 +3,10 @@
 A document is the multiset of its five-word shingles. Counts are cut into
 layers (0 to 1, 1 to 2, 2 to 3, 3 to 4, 4 to 6, 6 to 8, ...), and every layer
 of every shingle has a Poisson process of its own whose rate is the layer's
-width. Points fall into the registers of the signature, each register keeps
-its earliest point, and a process stops once it can no longer improve any.
+width. Each point has a level within its layer and counts for the texts whose
+count lies above it, so counts between two borders are exact as well. Points
+fall into the registers of the signature, each register keeps its earliest
+point, and a process stops once it can no longer improve any.
 Two documents agree in a register with the probability of their weighted
 Jaccard similarity. Registers are banded into buckets; documents that share
 a bucket are compared by the exact overlap of their multisets.
@@ -37,19 +39,20 @@ _POINTS_AT_ONCE = 1 << 15
 
 def bag_signatures(shingles: np.ndarray, text: np.ndarray, counts: np.ndarray, texts: int, registers: int) -> np.ndarray:
     """One row of registers per text; a text without shingles has infinite ones."""
-    seeds, owners, rates = [], [], []
+    seeds, owners, rates, shares = [], [], [], []
     lower, upper, layer = 0, 1, 0
-    while (inside := np.flatnonzero(counts >= upper)).size:
+    while (inside := np.flatnonzero(counts > lower)).size:
         layer += 1
         seeds.append(mix(shingles[inside] + np.uint64(layer * 0xD1B54A32D192ED03 % 2**64)))
         owners.append(text[inside])
         rates.append(np.full(len(inside), float(upper - lower)))
+        shares.append(np.minimum(1.0, (counts[inside] - lower) / (upper - lower)))
         # Each doubling has two layers of equal width.
         lower, upper = upper, upper + max(1, (1 << upper.bit_length()) >> 2)
     found = np.full((texts, registers), np.inf)
     if not seeds:
         return found
-    seed, owner, rate = np.concatenate(seeds), np.concatenate(owners), np.concatenate(rates)
+    seed, owner, rate, share = (np.concatenate(x) for x in (seeds, owners, rates, shares))
     time, drawn = np.zeros(len(seed)), 0
     while len(seed):
         width = max(1, min(64, _POINTS_AT_ONCE // len(seed)))
@@ -59,10 +62,13 @@ def bag_signatures(shingles: np.ndarray, text: np.ndarray, counts: np.ndarray, t
         gaps[:, 0] += time
         points = np.cumsum(gaps, axis=1)
         register = ((random & np.uint64(2047)) * np.uint64(registers) >> np.uint64(11)).astype(np.int64)
+        time, drawn = points[:, -1].copy(), drawn + width
+        if (cut := np.flatnonzero(share < 1)).size:
+            level = (mix(random[cut] + np.uint64(0xA0761D6478BD642F)) >> np.uint64(11)).astype(np.float64) / 2.0**53
+            points[cut] = np.where(level < share[cut, None], points[cut], np.inf)
         np.minimum.at(found.reshape(-1), (owner[:, None] * registers + register).reshape(-1), points.reshape(-1))
-        time, drawn = points[:, -1], drawn + width
         alive = time < found.max(axis=1)[owner]
-        seed, owner, rate, time = seed[alive], owner[alive], rate[alive], time[alive]
+        seed, owner, rate, share, time = seed[alive], owner[alive], rate[alive], share[alive], time[alive]
     return found
 
 
