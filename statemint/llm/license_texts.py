@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+from importlib.resources import files
+
 _AS_IS = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO '
     "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE "
@@ -86,10 +89,49 @@ NOTICES = [
     "This file is distributed under the {}", "Distributed under the {}", "SPDX-License-Identifier: {}",
 ]
 
+# Paragraphs of the short licences that no other licence here has.
+PARAGRAPHS = [
+    ("MIT", FULL_TEXTS["MIT"].partition(" The above copyright")[0]),
+    ("ISC", FULL_TEXTS["ISC"].partition(" THE SOFTWARE")[0]),
+    ("0BSD", f"{_ISC_GRANT}."),
+    ("BSD-3-Clause", _BSD_NAMES),
+]
+
+_APACHE = 'Licensed under the Apache License, Version 2.0 (the "License")'
+_APACHE_USE = f"{_APACHE}; you may not use this file except in compliance with the License."
+_MPL = (
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+    "distributed with this file, You can obtain one at {}://mozilla.org/MPL/2.0/."
+)
+_GNU = (
+    "{} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+    "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+)
+# Headers that the licences recommend for source files.
+HEADERS = [
+    ("Apache-2.0", _APACHE), ("Apache-2.0", _APACHE_USE), ("Apache-2.0", f"{_APACHE_USE} You may obtain a copy of the License at"),
+    ("MPL-2.0", _MPL.format("http")), ("MPL-2.0", _MPL.format("https")),
+    *(
+        (license_id, _GNU.format(work, kind, version))
+        for license_id, kind, version in [
+            ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"),
+            ("AGPL-3.0", "Affero ", "3"),
+        ]
+        for work in ("This program", "This library", "This software", "This file")
+    ),
+]
+
+
+def long_text_digests() -> list[tuple[str, str, str]]:
+    """(digest, licence, kind) of long licences: their whole canonical texts and the paragraphs only they have."""
+    with files(__package__).joinpath("license_digests.csv").open(encoding="utf-8") as rows:
+        return [(row["digest"], row["license"], row["kind"]) for row in csv.DictReader(rows)]
+
 
 def known_texts() -> list[tuple[str, str, str]]:
-    """(licence, kind, text): every full text, and every notice with every name."""
+    """(licence, kind, text): every full text, paragraph and header, and every notice with every name."""
     full = [(name, "text", text) for name, text in FULL_TEXTS.items()]
+    full += [(name, "paragraph", text) for name, text in PARAGRAPHS] + [(name, "header", text) for name, text in HEADERS]
     return full + [
         (license_id, "notice", notice.format(name))
         for license_id, names in NAMES.items() for name in names for notice in NOTICES

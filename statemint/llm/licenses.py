@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statemint.llm.license_texts import known_texts
+from statemint.llm.license_texts import known_texts, long_text_digests
 
 # Spellings that count as equal, as in the matching guidelines for licence lists.
 SPELLINGS = {
@@ -19,6 +19,12 @@ SPELLINGS = {
     "non-infringement": "noninfringement", "copyright owner": "copyright holder", "per cent": "percent",
     "merchantibility": "merchantability", "organisation": "organization", "modelled": "modeled",
 }
+# Not followed by a word that goes on with a sentence or list item, as in "copyright notice" or "(c) You must".
+NO_SENTENCE = (
+    r"(?![^\S\n]*(?:[.,;)]|$|(?:notices?|holders?|owners?|licen[cs]es?|laws?|interests?|statements?|rights?|treaty|permission|"
+    r"protection|disclaimers?|infringement|and|or|in|of|on|to|is|as|are|for|if|may|that|you|the|any|an?|no|under|must|it|its|"
+    r"when|where|with|this|such|resulting|accompany|prohibit|requiring|limiting|declining)\b(?![^\n]*\b(?:19|20)\d\d\b)))"
+)
 
 
 def canonical_text(text: Column) -> Column:
@@ -27,7 +33,7 @@ def canonical_text(text: Column) -> Column:
     Lines that only state a copyright or a licence's title become empty. NULL stays NULL.
     """
     out = F.lower(F.regexp_replace(text, r"\r\n?", "\n"))
-    out = F.regexp_replace(out, r"(?m)^[^\p{L}\n]*(?:(?:copyright|\(c\)|©)[^\n]*|all rights reserved\.?[^\S\n]*|(?![^\n]*under)(?:the )?[a-z0-9 -]{2,20} licen[cs]e(?: \([a-z0-9 -]+\))?[^\S\n]*)$", "")
+    out = F.regexp_replace(out, rf"(?m)^[^\p{{L}}\n]*(?:(?:copyright|\(c\)|©){NO_SENTENCE}[^\n]*|all rights reserved\.?[^\S\n]*|(?![^\n]*under)(?:the )?[a-z0-9 -]{{2,20}} licen[cs]e(?: \([a-z0-9 -]+\))?[^\S\n]*)$", "")
     for other, one in SPELLINGS.items():
         out = F.replace(out, F.lit(other), F.lit(one))
     return F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", "")
@@ -49,6 +55,12 @@ def built_in_licenses(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.createDataFrame(known_texts(), "license string, kind string, text string")
 
 
+def built_in_digests(docs: DataFrame) -> DataFrame:
+    """``digest, license, kind`` of the built-in licences and of the long ones that are known by digest only."""
+    long = docs.sparkSession.createDataFrame(long_text_digests(), "digest string, license string, kind string")
+    return known_digests(built_in_licenses(docs)).union(long).dropDuplicates(["digest"])
+
+
 def find_licenses(docs: DataFrame, known: DataFrame | None = None, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The licence of every document: key, ``license``, ``whole_text``, ``licenses``, ``places``.
 
@@ -61,7 +73,7 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None, text: str = "
     ``known`` adds nothing by itself: it replaces the built-in licences. Other
     columns of ``docs`` are ignored.
     """
-    digests = known_digests(known) if known is not None else F.broadcast(known_digests(built_in_licenses(docs)))
+    digests = known_digests(known) if known is not None else F.broadcast(built_in_digests(docs))
     rows = docs.select(F.col(key).alias("key"), canonical_text(F.col(text)).alias("canonical"))
     trimmed = F.regexp_replace("canonical", r"\A\n+|\n+\z", "")
     whole = _digest(trimmed)
