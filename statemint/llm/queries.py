@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statemint.llm import decontaminate, language, licenses, neardup, packing, quality, search, secrets, shards
+from statemint.llm import (
+    decontaminate, language, licenses, lines, neardup, packing, quality, ranking, search, secrets, shards,
+)
 from statemint.llm.samples import held_out
 
 
@@ -99,3 +101,14 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item's words."""
+    return ranking.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses because others repeat them, and a digest of the rest."""
+    kept = lines.drop_repeated_lines(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
