@@ -75,8 +75,10 @@ def drop_repeated_lines(
     repeated = places.groupBy(*_LINE).agg(
         F.count(F.lit(1)).alias("documents"), F.sum(F.size("at")).alias("lines"), F.max("key").alias("keeper")
     ).where((F.col("documents") >= least_documents) & (F.col("lines") >= least_documents))
+    # A join key of its own makes Spark exchange both sides for the join, and so deal out a line that very many have.
+    pair = F.xxhash64(*_LINE).alias("pair")
     lost = (
-        places.join(repeated, _LINE).where(~F.col("key").eqNullSafe(F.col("keeper")))
+        places.select("*", pair).join(repeated.select("*", pair), ["pair", *_LINE]).where(~F.col("key").eqNullSafe(F.col("keeper")))
         .groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("at")).alias("lost"))
     )
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
