@@ -123,11 +123,21 @@ def daily_line_counts(tx: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def statement_line_counts(tx: DataFrame, req: DataFrame, span: LedgerSpan | None = None) -> DataFrame:
-    """``LINES`` per request, zero included (invalid bounds, reversed ranges, unknown accounts)."""
-    tx, days = requested_ledger(tx, request_days(req, span or ledger_span(tx)))
+def statement_line_counts(
+    tx: DataFrame, req: DataFrame, span: LedgerSpan | None = None, daily: DataFrame | None = None
+) -> DataFrame:
+    """``LINES`` per request, zero included (invalid bounds, reversed ranges, unknown accounts).
+
+    With ``daily``, stored counts ``(TRACCT, TRDATE, LINES)`` of the current ledger, no ledger row is read.
+    """
+    if daily is None:
+        tx, days = requested_ledger(tx, request_days(req, span or ledger_span(tx)))
+        counts = daily_line_counts(tx, days)
+    else:
+        daily, days = requested_ledger(daily, request_days(req, span or ledger_span(daily)))
+        counts = daily.select("TRACCT", "TRDATE", F.col("LINES").alias("DAY_LINES"))
     per_request = (
-        days.join(daily_line_counts(tx, days).withColumnRenamed("TRACCT", "ACCTNO"), ["ACCTNO", "TRDATE"])
+        days.join(counts.withColumnRenamed("TRACCT", "ACCTNO"), ["ACCTNO", "TRDATE"])
         .groupBy(*REQUEST_KEY)
         .agg(F.sum("DAY_LINES").alias("LINES"))
     )
@@ -138,15 +148,18 @@ def statement_line_counts(tx: DataFrame, req: DataFrame, span: LedgerSpan | None
     )
 
 
-def request_outcomes(tx: DataFrame, req: DataFrame, span: LedgerSpan | None = None) -> DataFrame:
+def request_outcomes(
+    tx: DataFrame, req: DataFrame, span: LedgerSpan | None = None, daily: DataFrame | None = None
+) -> DataFrame:
     """``FORMAT``, ``LINES`` and ``OUTCOME`` of every request, by the fixed failure precedence.
 
     FAILED for a missing or impossible bound (``LINES`` NULL), then NO_DATA
     for no lines, then FAILED for a format other than PDF or CSV, else
-    COMPLETED. Other request columns are carried through.
+    COMPLETED. Other request columns are carried through. ``daily`` is as in
+    :func:`statement_line_counts`.
     """
     b = with_bounds(req).withColumn("FORMAT", normalize_format("TYPE"))
-    counts = statement_line_counts(tx, b, span)
+    counts = statement_line_counts(tx, b, span, daily)
     joined = b.join(counts, REQUEST_KEY, "left")
     lines = F.when(bounds_valid(), F.col("LINES")).cast("bigint")
     outcome = (

@@ -28,6 +28,13 @@ def ledger_key_complete() -> F.Column:
     return cond
 
 
+def latest_corrections(updates: DataFrame) -> DataFrame:
+    """The correction with the greatest ``UPDATE_SEQ`` of each ledger key; those lacking part of the key are left out."""
+    latest_first = Window.partitionBy(*LEDGER_KEY).orderBy(F.col("UPDATE_SEQ").desc())
+    ranked = updates.where(ledger_key_complete()).withColumn("_rank", F.row_number().over(latest_first))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
 def upsert_transactions(tx: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per ledger key: the correction with the greatest ``UPDATE_SEQ``, else the ledger row.
 

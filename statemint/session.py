@@ -28,32 +28,33 @@ def build_session(master: str | None = None, app_name: str = "statemint", **conf
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers of this session.
 
-    Steps that run Python on executors (document writers) need the package
-    there. When it was deployed with ``--py-files`` or installed on the
-    nodes this is harmless; otherwise a zip of the package is added to the
-    SparkContext once, placed in a new folder under the shared checkpoint
-    folder.
+    Steps that run Python on executors need the package there. When it was
+    deployed with ``--py-files`` or installed on the nodes this is harmless;
+    otherwise a zip of the package is added to the SparkContext once, placed
+    in a new folder under the shared checkpoint folder.
     """
+    import io
     import os
     import zipfile
 
     from statemint.config import work_folder
+    from statemint.sources.files import file_system
 
     sc = spark.sparkContext
     if getattr(sc, "_statemint_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = work_folder(spark, "package")
-    if "://" in folder and not folder.startswith("file://"):
-        folder = os.path.join(os.path.abspath(os.curdir), ".statemint-package")
-    folder = folder.removeprefix("file:")
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "statemint.zip")
+    archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    folder = work_folder(spark, "package")
+    fs, own = file_system(folder)
+    fs.create_dir(own, recursive=True)
+    with fs.open_output_stream(f"{own}/statemint.zip") as out:
+        out.write(archive.getvalue())
+    sc.addPyFile(f"{folder}/statemint.zip")
     sc._statemint_shipped = True

@@ -1,12 +1,11 @@
 """Structured Streaming jobs over arriving files.
 
 Each stream reads new files from a folder, and a ``foreachBatch`` step
-folds every micro-batch into a small per-key summary that it writes under
-the batch's own id. Rewriting a batch id replaces its output, so a batch
-replayed after a restart leaves the same files; the checkpoint folder
+reduces every micro-batch to a small per-key summary in a
+:class:`~statemint.streaming.batches.BatchLog`. The checkpoint folder
 records which batches committed, so a restart neither loses nor repeats
-input. The current table is the stored starting state combined with all
-batch summaries by an order-independent rule (latest ``UPDATE_SEQ`` or
+input. The current table is the stored starting state combined with what the
+log holds by an order-independent rule (latest ``UPDATE_SEQ`` or
 ``submitted_at`` wins), so the result does not depend on how input was
 split into batches or on the order files arrived in.
 """
@@ -16,7 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,18 +24,17 @@ from statemint.operators.requests import parse_forms, pending_requests
 from statemint.operators.upsert import (
     apply_request_changes,
     combine_request_changes,
+    latest_corrections,
     latest_request_changes,
-    ledger_key_complete,
     upsert_transactions,
 )
 from statemint.plans import fulfil as _fulfil
 from statemint.plans import ledger_jobs as _ledger
 from statemint.plans import request_jobs as _requests
 from statemint.plans.fulfil import REPORT_ROOT, fulfil_requests
-from statemint.sources.documents import folder_exists
+from statemint.sources.files import exists
 from statemint.sources.schemas import (
     LEDGER_COLUMNS,
-    LEDGER_KEY,
     LEDGER_UPDATE_SCHEMA,
     RAW_REQUEST_SCHEMA,
     REQUEST_COLUMNS,
@@ -45,14 +43,16 @@ from statemint.sources.schemas import (
     REQUEST_UPDATE_SCHEMA,
 )
 from statemint.sources.tables import Tables
+from statemint.streaming.batches import BatchLog
 
 
 def file_stream(spark: SparkSession, schema: T.StructType, folder: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of rows from files matching ``pattern`` that appear in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of the rows of what matches ``pattern`` in ``folder``: single files, and folders of files, as they appear."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # The braces make a name without wildcards a pattern too; Spark takes a plain path for a folder.
+    return reader.parquet(f"{folder}/{{{pattern}}}")
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -70,19 +70,6 @@ def run_to_end(stream: DataFrame, handle, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """All batch summaries written under ``root``, or those of batches earlier than ``before``.
-
-    None yet gives an empty table.
-    """
-    if not folder_exists(root):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(root)
-    if before is not None:
-        rows = rows.where(F.col("batch").cast("long") < before)
-    return rows.select(*schema.names)
-
-
 # --- ledger corrections -----------------------------------------------------
 
 
@@ -100,21 +87,14 @@ def ledger_update_stream(
     upsert of the starting ledger with every batch's winners, which picks
     the greatest ``UPDATE_SEQ`` per key whatever order batches came in.
     """
-    changes = f"{state}/changes"
+    changes = BatchLog(spark, f"{state}/changes", LEDGER_UPDATE_SCHEMA, latest_corrections)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = Window.partitionBy(*LEDGER_KEY).orderBy(F.col("UPDATE_SEQ").desc())
-        winners = (
-            batch.where(ledger_key_complete())
-            .withColumn("_rank", F.row_number().over(latest))
-            .where(F.col("_rank") == 1)
-            .drop("_rank")
-        )
-        winners.write.mode("overwrite").parquet(_batch_path(changes, batch_id))
+        changes.write(batch_id, latest_corrections(batch))
 
     stream = file_stream(spark, LEDGER_UPDATE_SCHEMA, updates_folder, pattern, files_per_batch)
     run_to_end(stream, handle, f"{state}/checkpoint")
-    return upsert_transactions(ledger, _read_batches(spark, changes, LEDGER_UPDATE_SCHEMA))
+    return upsert_transactions(ledger, changes.read())
 
 
 def ledger_update_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,15 +129,14 @@ def request_update_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the queue current from arriving partial changes; returns the current queue."""
-    changes = f"{state}/changes"
+    changes = BatchLog(spark, f"{state}/changes", _change_schema(), combine_request_changes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest_request_changes(batch).write.mode("overwrite").parquet(_batch_path(changes, batch_id))
+        changes.write(batch_id, latest_request_changes(batch))
 
     stream = file_stream(spark, REQUEST_UPDATE_SCHEMA, updates_folder, pattern, files_per_batch)
     run_to_end(stream, handle, f"{state}/checkpoint")
-    combined = combine_request_changes(_read_batches(spark, changes, _change_schema()))
-    return apply_request_changes(requests, combined)
+    return apply_request_changes(requests, changes.read())
 
 
 def request_update_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +186,7 @@ def submit_request_stream(
     The queue after this run is stored as a new table under ``requests`` in
     the state folder, the newest one last by name, and returned.
     """
-    accepted_root = f"{state}/accepted"
+    accepted = BatchLog(spark, f"{state}/accepted", _SUBMISSION_SCHEMA, _latest_submission)
     rejected_root = f"{state}/rejected"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -219,12 +198,11 @@ def submit_request_stream(
                 F.struct("submitted_at", "ACCTNO", "START_DATE", "END_DATE", "TYPE", "REQ_DATE").alias("w"),
             )
         )
-        winners.write.mode("overwrite").parquet(_batch_path(accepted_root, batch_id))
+        accepted.write(batch_id, winners)
 
     stream = file_stream(spark, RAW_REQUEST_SCHEMA, forms_folder, pattern, files_per_batch)
     run_to_end(stream, handle, f"{state}/checkpoint")
-    latest = _latest_submission(_read_batches(spark, accepted_root, _SUBMISSION_SCHEMA).select(*REQUEST_KEY, "w"))
-    queue = latest.select(
+    queue = accepted.read().select(
         *REQUEST_KEY,
         F.col("w.ACCTNO").alias("ACCTNO"),
         F.col("w.START_DATE").alias("START_DATE"),
@@ -246,7 +224,10 @@ def submit_request_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --- answering requests -----------------------------------------------------
 
-_OUTCOME_SCHEMA = "JOB_ID bigint, NIP bigint, JOB_STATUS string, LINES bigint, FORMAT string, LINK_DOWNLOAD string"
+_OUTCOME_SCHEMA = (
+    T.StructType().add("JOB_ID", "long").add("NIP", "long").add("JOB_STATUS", "string").add("LINES", "long")
+    .add("FORMAT", "string").add("LINK_DOWNLOAD", "string")
+)
 
 
 def fulfil_request_stream(
@@ -266,26 +247,26 @@ def fulfil_request_stream(
     replayed batch prints the time at which it first ran, so that its
     documents come out the same.
     """
-    outcomes_root, schema = f"{state}/outcomes", T._parse_datatype_string(_OUTCOME_SCHEMA)
+    outcomes = BatchLog(spark, f"{state}/outcomes", _OUTCOME_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        answered = _read_batches(spark, outcomes_root, schema, before=batch_id).select(*REQUEST_KEY)
+        answered = outcomes.read(before=batch_id).select(*REQUEST_KEY)
         fresh = pending_requests(batch).dropDuplicates(REQUEST_KEY).join(answered, REQUEST_KEY, "left_anti").checkpoint()
         run = fulfil_requests(spark, tables, documents_dir, _first_run(spark, state, batch_id), requests=fresh)
         answers = run.outcomes.select(*REQUEST_KEY, "JOB_STATUS", "LINK_DOWNLOAD")
         completed = fresh.drop("JOB_STATUS", "LINK_DOWNLOAD").join(answers, REQUEST_KEY).select(*REQUEST_COLUMNS)
         completed.write.mode("overwrite").parquet(_batch_path(f"{state}/requests", batch_id))
-        run.outcomes.write.mode("overwrite").parquet(_batch_path(outcomes_root, batch_id))
+        outcomes.write(batch_id, run.outcomes)
 
     stream = file_stream(spark, REQUEST_SCHEMA, requests_folder, pattern, files_per_batch)
     run_to_end(stream, handle, f"{state}/checkpoint")
-    return _read_batches(spark, outcomes_root, schema)
+    return outcomes.read()
 
 
 def _first_run(spark: SparkSession, state: str, batch_id: int) -> _dt.datetime:
     """When the batch was first handled; stored, so that a replay sees the same time."""
     path = _batch_path(f"{state}/started", batch_id)
-    if not folder_exists(f"{path}/_SUCCESS"):
+    if not exists(f"{path}/_SUCCESS"):
         now = spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("at"))
         now.write.mode("overwrite").parquet(path)
     micros = spark.read.parquet(path).first()["at"]

@@ -5,14 +5,18 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from statemint.operators.requests import accepted_requests, parse_forms
-from statemint.operators.upsert import upsert_requests, upsert_transactions
+from statemint.operators.statements import request_outcomes
+from statemint.operators.upsert import latest_corrections, upsert_requests, upsert_transactions
 from statemint.sources.tables import Tables
+from statemint.streaming import balances as B
 from statemint.streaming import jobs as ST
+from statemint.streaming.batches import BatchLog
 
-from .compare import spark_rows
+from .compare import assert_same, spark_rows
 
 
 def _split(df, folder, name, parts):
@@ -94,3 +98,64 @@ def test_requests_are_answered_once_and_a_replay_leaves_the_same_documents(spark
     assert spark_rows(stored.select("JOB_ID", "NIP", "JOB_STATUS", "LINK_DOWNLOAD")) == spark_rows(
         again.select("JOB_ID", "NIP", "JOB_STATUS", "LINK_DOWNLOAD")
     )
+
+
+STREAMED = {
+    "ledger_updates": (ST.ledger_update_stream_job, ST.LEDGER_UPDATE_STREAM_SQL),
+    "request_updates": (ST.request_update_stream_job, ST.REQUEST_UPDATE_STREAM_SQL),
+    "raw_requests": (ST.submit_request_stream_job, ST.SUBMIT_REQUEST_STREAM_SQL),
+    "requests": (ST.fulfil_request_stream_job, ST.FULFIL_REQUEST_STREAM_SQL),
+}
+
+
+@pytest.mark.parametrize("table", STREAMED)
+def test_a_table_of_several_files_streams_like_one_file(spark, odd, tmp_path, table):
+    for name in os.listdir(odd):
+        os.symlink(os.path.join(odd, name), tmp_path / name)
+    os.remove(tmp_path / f"{table}.parquet")
+    spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    job, sql = STREAMED[table]
+    assert_same(job(spark, str(tmp_path)), sql, odd)
+
+
+def test_a_long_stream_reads_one_snapshot_and_few_summaries(spark, tmp_path):
+    def summary(batch):
+        rows = [(batch, batch % 7, 2024360, 1, 1)]
+        return spark.createDataFrame(rows, "UPDATE_SEQ long, TRACCT long, TRDATE int, TRTIME int, SEQ_NUMB long")
+
+    schema = summary(0).schema
+    log = BatchLog(spark, str(tmp_path / "log"), schema, latest_corrections, fold_after=4)
+    for batch in range(30):
+        log.write(batch, summary(batch))
+    assert len(log._sources(None)) <= 6
+    assert {r.TRACCT: r.UPDATE_SEQ for r in log.read().collect()} == {b % 7: b for b in range(23, 30)}
+    # A batch that runs again finds what was known before it, and replaces its own summary.
+    assert log.read(before=29).agg(F.max("UPDATE_SEQ")).first()[0] == 28
+    log.write(29, summary(99))
+    assert log.read().agg(F.max("UPDATE_SEQ")).first()[0] == 99
+    # A snapshot that a crash left unfinished changes nothing.
+    known = spark_rows(log.read())
+    newest = sorted(os.listdir(tmp_path / "log-snapshots"))[-1]
+    os.remove(tmp_path / "log-snapshots" / newest / "_SUCCESS")
+    assert spark_rows(log.read()) == known
+
+
+def test_daily_figures_stay_current_and_count_lines(spark, sf001, monkeypatch):
+    t = Tables(spark, sf001)
+    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "state")
+    first, second = t.ledger_updates.randomSplit([0.5, 0.5], seed=8)
+    _split(second, inbox, "fix-a", 2)
+    B.daily_balance_stream(spark, t.ledger, inbox, "fix-*", state)
+    # The last batch runs again after a crash, and older corrections arrive late.
+    for name in os.listdir(f"{state}/checkpoint/commits"):
+        os.remove(f"{state}/checkpoint/commits/{name}")
+    _split(first.unionByName(second.limit(50)), inbox, "fix-b", 3)
+    # The ledger is not counted again.
+    monkeypatch.setattr(B, "daily_figures", None)
+    found = B.daily_balance_stream(spark, t.ledger, inbox, "fix-*", state, files_per_batch=1)
+    assert_same(found, B.DAILY_BALANCE_STREAM_SQL, sf001)
+    # Outcomes from stored figures equal those from the corrected ledger, and read no ledger row.
+    daily = B.stored_figures(spark, state)
+    from_figures = request_outcomes(None, t.requests, daily=daily)
+    assert spark_rows(from_figures) == spark_rows(request_outcomes(upsert_transactions(t.ledger, t.ledger_updates), t.requests))
