@@ -187,19 +187,21 @@ def statement_lines(
     req: DataFrame,
     span: LedgerSpan | None = None,
     with_total: bool = False,
+    columns: Sequence[str] = STATEMENT_SOURCE_COLUMNS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Numbered ledger rows of every request: request key, ``NO`` and the source columns.
+    """Numbered ledger rows of every request: request key, ``NO`` and the ledger's ``columns``.
 
     Ledger copies are removed inside the numbering shuffle; a ledger row in
-    several overlapping requests appears once in each.
+    several overlapping requests appears once in each. ``columns`` must hold
+    the ledger key; ``keep`` names request columns to carry along.
     """
-    tx, days = requested_ledger(tx, request_days(req, span or ledger_span(tx)))
-    rows = tx.select(*STATEMENT_SOURCE_COLUMNS)
+    tx, days = requested_ledger(tx, request_days(req, span or ledger_span(tx), [*REQUEST_KEY, *keep]))
     matched = days.join(
-        rows.withColumnRenamed("TRACCT", "ACCTNO"), ["ACCTNO", "TRDATE"]
+        tx.select(*columns).withColumnRenamed("TRACCT", "ACCTNO"), ["ACCTNO", "TRDATE"]
     ).withColumnRenamed("ACCTNO", "TRACCT")
     return number_rows(
-        matched.select(*REQUEST_KEY, *STATEMENT_SOURCE_COLUMNS),
+        matched.select(*REQUEST_KEY, *keep, *columns),
         REQUEST_KEY,
         LEDGER_KEY[1:],
         name="NO",
@@ -226,7 +228,7 @@ def paginate_lines(
     tx: DataFrame, req: DataFrame, first: int = FIRST_PAGE_LINES, per_page: int = PAGE_LINES
 ) -> DataFrame:
     """Page of every statement line and the statement's page count."""
-    lines = statement_lines(tx, req, with_total=True)
+    lines = statement_lines(tx, req, with_total=True, columns=LEDGER_KEY)
     return lines.select(
         *REQUEST_KEY,
         "NO",
