@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statemint.functions.dates import format_hhmmss, ordinal_to_iso
 from statemint.functions.text import format_amount, sign_label, split_credit, split_debit
-from statemint.operators.numbering import number_rows
+from statemint.operators.numbering import number_rows, number_rows_by_cell
 from statemint.sources.schemas import DECIMAL_LIMITS, LEDGER_COLUMNS, LEDGER_KEY, LEDGER_SCHEMA
 
 # Columns a statement line is made from.
@@ -93,14 +93,17 @@ def project_statement(tx: DataFrame, keep: Sequence[str] = LEDGER_KEY) -> DataFr
 
 def order_ledger(tx: DataFrame) -> DataFrame:
     """Distinct ledger keys with ``POS`` 1..n over the whole table in key order."""
-    keys = tx.select(*LEDGER_KEY).distinct()
-    return number_rows(keys, [], LEDGER_KEY, name="POS").select("POS", *LEDGER_KEY)
+    return number_rows(tx.select(*LEDGER_KEY), [], LEDGER_KEY, name="POS", distinct=True).select("POS", *LEDGER_KEY)
 
 
 def number_lines(tx: DataFrame) -> DataFrame:
-    """``NO`` 1..n within each account by date, time and sequence, across as many tasks as needed."""
-    keys = tx.select(*LEDGER_KEY).distinct()
-    return number_rows(keys, ["TRACCT"], LEDGER_KEY[1:], name="NO").select(*LEDGER_KEY, "NO")
+    """``NO`` 1..n within each account by date, time and sequence.
+
+    An account's minutes are numbered apart from each other, so a busy account spreads over many tasks.
+    """
+    minute = F.expr("TRTIME div 100")
+    rows = number_rows_by_cell(tx.select(*LEDGER_KEY), ["TRACCT"], [F.col("TRDATE"), minute], LEDGER_KEY[1:])
+    return rows.select(*LEDGER_KEY, "NO")
 
 
 def split_debit_credit(tx: DataFrame) -> DataFrame:

@@ -6,13 +6,17 @@ ledger, so that one task would sort a tenth of the data alone. Instead rows
 are range-partitioned on ``g + o`` (a hot group spreads over many balanced
 partitions), sorted within partitions, and numbered by position; a small
 table of per-partition run lengths then supplies each run's offset.
+
+Where columns are known that cut a group into small cells in its own order,
+such as the hours of an account's postings, the cells' row counts supply the
+offsets and no row needs to be stored first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statemint.config import checkpoint_dir
@@ -73,3 +77,25 @@ def number_rows(
         .withColumn(name, F.col("_row_id") - F.col("_first_id") + F.col("_before") + F.lit(1))
         .drop("_row_id", "_part", "_first_id", "_before")
     )
+
+
+def number_rows_by_cell(df: DataFrame, partition_by: Sequence[str], cell: Sequence[Column], order_by: Sequence[str], name: str = "NO") -> DataFrame:
+    """Add ``name``: 1..n within each ``partition_by`` group in ``order_by`` order, without storing the rows first.
+
+    ``cell`` holds expressions that never decrease along ``order_by`` within a
+    group. A cell's rows meet in one task; its first number follows from the counts of
+    the cells before it. Copies of a row are dropped on the way. Group
+    columns and cells must not be NULL.
+    """
+    group = list(partition_by)
+    cells = [f"_cell{i}" for i in range(len(cell))]
+    rows = df.select("*", *[c.alias(n) for c, n in zip(cell, cells, strict=True)])
+    # Copies share a cell, so one exchange serves to drop them, to count and to number.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(n, *group, *cells).distinct()
+    earlier = Window.partitionBy(*group).orderBy(*cells).rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*group, *cells).agg(F.count(F.lit(1)).alias("_rows"))
+    starts = counts.select(*group, *cells, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*group, *cells).orderBy(*order_by)
+    numbered = rows.withColumn("_at", F.row_number().over(within)).join(starts, [*group, *cells])
+    return numbered.withColumn(name, F.col("_before") + F.col("_at")).drop(*cells, "_before", "_at")

@@ -13,19 +13,34 @@ from pyspark.sql import DataFrame
 from statemint.config import work_folder
 
 
+FILE_BYTES = 256 << 20
+
+
+def file_count(df: DataFrame, file_bytes: int = FILE_BYTES) -> int:
+    """How many files of about ``file_bytes`` the table needs, by Spark's own estimate of its size.
+
+    For stored tables that is the size of their files, also after filters and
+    unions, so a result may take somewhat fewer bytes but never far more.
+    """
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(1, -(-size // file_bytes))
+
+
 def write_clustered(
     df: DataFrame,
     path: str,
     key: Sequence[str],
     num_files: int | None = None,
+    file_bytes: int = FILE_BYTES,
 ) -> str:
     """Store ``df`` as Snappy Parquet range-partitioned and sorted by ``key``.
 
     Each file holds one contiguous key range in key order, so Parquet
     min/max statistics let account and date filters skip whole files and
-    row groups; a hot account simply spans several files.
+    row groups; a hot account simply spans several files. The number of files
+    grows with the table unless ``num_files`` fixes it.
     """
-    n = num_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_files or file_count(df, file_bytes)
     (
         df.repartitionByRange(n, *key)
         .sortWithinPartitions(*key)

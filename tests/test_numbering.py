@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from statemint.operators.numbering import number_rows
+from statemint.operators.numbering import number_rows, number_rows_by_cell
 
 
 def test_hot_group_numbered_like_row_number(spark):
@@ -25,3 +25,12 @@ def test_global_position_without_groups(spark):
     rows = spark.range(0, 1000).select(((F.col("id") * 7919) % 1000).alias("k"))
     got = number_rows(rows, [], ["k"], name="POS", num_partitions=9)
     assert all(r["POS"] == r["k"] + 1 for r in got.collect())
+
+
+def test_numbers_by_cell_need_no_stored_rows(spark):
+    hot = spark.range(0, 5000).select(F.lit(1).alias("acct"), (F.col("id") % 977).alias("time"), F.col("id").alias("seq"))
+    rows = hot.union(hot.limit(90)).union(hot.where("seq < 40").withColumn("acct", F.col("seq") % 5 + 2))
+    got = number_rows_by_cell(rows, ["acct"], [F.expr("time div 10")], ["time", "seq"])
+    want = rows.distinct().withColumn("NO", F.row_number().over(Window.partitionBy("acct").orderBy("time", "seq")))
+    assert sorted(got.select("acct", "time", "seq", "NO").collect()) == sorted(want.collect())
+    assert "Scan ExistingRDD" not in got._jdf.queryExecution().toString()
