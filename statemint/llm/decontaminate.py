@@ -21,7 +21,7 @@ from statemint.llm.words import text_slices, utf8, word_hashes
 
 WINDOW_WORDS = 10
 # Benchmark text in one broadcast; a larger benchmark is searched in several parts.
-PART_BYTES = 32 << 20
+PART_BYTES = 4 << 20
 SLICE_BYTES = 4 << 20
 
 
@@ -58,6 +58,9 @@ class BenchmarkSuffixes:
     lengths: np.ndarray
     item_starts: np.ndarray
     item_of: np.ndarray
+    # The windows as sortable integers, and the last ones that shorter windows can begin.
+    lowest: list[np.ndarray]
+    highest: list[np.ndarray]
 
     @classmethod
     def build(cls, items: list[str], texts: list[str | None]) -> BenchmarkSuffixes:
@@ -76,7 +79,11 @@ class BenchmarkSuffixes:
         owner = np.concatenate(owners)
         order = np.argsort(window.reshape(-1), kind="stable")
         starts = np.searchsorted(window.reshape(-1)[order], np.arange(len(windows) + 1))
-        return cls(items, vocabulary, windows, (windows > 0).sum(axis=1), starts, owner[order])
+        lengths, bits = (windows > 0).sum(axis=1), max(1, len(vocabulary).bit_length())
+        last = np.where(np.arange(WINDOW_WORDS) < lengths[:, None], windows, (1 << bits) - 1)
+        at = np.arange(len(windows)) * WINDOW_WORDS
+        ends = [_packed(w.reshape(-1), at, WINDOW_WORDS, bits) for w in (windows, last)]
+        return cls(items, vocabulary, windows, lengths, starts, owner[order], *ends)
 
     def occurrences(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Word positions and window numbers of all places where a window occurs within one text."""
@@ -95,23 +102,17 @@ class BenchmarkSuffixes:
         kept = np.flatnonzero(run >= self.lengths.min())
         if not len(kept):
             return none
-        bits = int(len(self.vocabulary)).bit_length()
+        bits = max(1, len(self.vocabulary).bit_length())
         columns = _packed(spaced, place[kept], WINDOW_WORDS, bits)
         suffixes = np.lexsort(columns[::-1])
         columns = [c[suffixes] for c in columns]
 
-        lowest = self.windows
-        highest = np.where(np.arange(WINDOW_WORDS) < self.lengths[:, None], lowest, (1 << bits) - 1)
-        low, high = np.zeros(len(lowest), np.int64), np.full(len(lowest), len(suffixes))
-        starts = np.arange(len(lowest)) * WINDOW_WORDS
-        ends = zip(
-            columns, _packed(lowest.reshape(-1), starts, WINDOW_WORDS, bits),
-            _packed(highest.reshape(-1), starts, WINDOW_WORDS, bits), strict=True,
-        )
+        low, high = np.zeros(len(self.windows), np.int64), np.full(len(self.windows), len(suffixes))
+        ends = zip(columns, self.lowest, self.highest, strict=True)
         for column, least, most in ends:
             low, high = _search(column, low, high, least, False), _search(column, low, high, most, True)
         many = np.maximum(high - low, 0)
-        window = np.repeat(np.arange(len(lowest)), many)
+        window = np.repeat(np.arange(len(self.windows)), many)
         found = np.arange(len(window)) - np.repeat(np.cumsum(many) - many, many) + low[window]
         return kept[suffixes[found]], window
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statemint.llm.samples import sample_per_label
-from statemint.llm.words import text_slices, utf8
+from statemint.llm.words import SLICE_BYTES, text_slices, utf8
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
@@ -42,20 +42,29 @@ def _letter_bytes() -> np.ndarray:
 _LETTERS = _letter_bytes()
 
 
+_IS_LETTER = (_LETTERS != _SPACE) & (np.arange(256) < 0x80)
+
+
 def gram_buckets(data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each n-gram size, the positions where an n-gram starts and its bucket; runs of spaces count once."""
-    letters = _LETTERS[data]
-    for size in GRAM_SIZES:
-        if len(letters) < size:
-            continue
-        h = np.full(len(letters) - size + 1, size, np.uint32)
-        for k in range(size):
-            h = (h ^ letters[k : k + len(h)]) * np.uint32(0x01000193)
-        filled = letters[: len(h)] != _SPACE
-        if size > 1:
-            filled |= letters[1 : 1 + len(h)] != _SPACE
-        at = np.flatnonzero(filled)
-        yield size, at, ((h[at] ^ (h[at] >> np.uint32(15))) & np.uint32(BUCKETS - 1)).astype(np.int64)
+    """Positions where n-grams of one size start and their buckets, for one slice of the data after another.
+
+    Runs of spaces count once.
+    """
+    for start in range(0, len(data), SLICE_BYTES):
+        # The last n-grams of a slice reach into the next one.
+        letters = _LETTERS[data[start : start + SLICE_BYTES + max(GRAM_SIZES) - 1]]
+        for size in GRAM_SIZES:
+            count = min(len(letters) - size + 1, SLICE_BYTES)
+            if count < 1:
+                continue
+            h = np.full(count, size, np.uint32)
+            for k in range(size):
+                h = (h ^ letters[k : k + count]) * np.uint32(0x01000193)
+            filled = letters[:count] != _SPACE
+            if size > 1:
+                filled |= letters[1 : 1 + count] != _SPACE
+            at = np.flatnonzero(filled)
+            yield size, at + start, ((h[at] ^ (h[at] >> np.uint32(15))) & np.uint32(BUCKETS - 1)).astype(np.int64)
 
 
 def codewords(n: int, seed: int = 11) -> np.ndarray:
@@ -163,8 +172,10 @@ def _predict(model: LanguageCodes, texts: pa.Array) -> tuple[list[str], np.ndarr
             weights = np.take(model.weights, np.append(bucket, 0), axis=0, mode="clip")
             margins[some] += np.add.reduceat(weights, cuts, axis=0)[::2]
     best, share = model.decode(margins / len(GRAM_SIZES))
-    letters = np.concatenate(([0], np.cumsum((_LETTERS[data] != _SPACE) & (data < 0x80))))
-    known = letters[offsets[1:]] > letters[offsets[:-1]]
+    known = np.zeros(len(texts), bool)
+    filled = np.flatnonzero(np.diff(offsets))
+    if len(filled):
+        known[filled] = np.logical_or.reduceat(_IS_LETTER[data], offsets[filled])
     for i in np.flatnonzero(~known & (np.diff(offsets) > 0)):
         known[i] = any(c.isalpha() for c in texts[int(i)].as_py())
     score = np.where(known, share, 0.0)

@@ -26,6 +26,13 @@ NO_SENTENCE = (
     r"when|where|with|this|such|resulting|accompany|prohibit|requiring|limiting|declining)\b(?![^\n]*\b(?:19|20)\d\d\b)))"
 )
 
+# Lines that only state a copyright or a title. Looking ahead over a whole line happens once for it, at its beginning.
+_LEAD = r"[^\p{L}\n]*"
+STATEMENT_LINES = (
+    rf"{_LEAD}(?:(?:copyright|\(c\)|©){NO_SENTENCE}[^\n]*|all rights reserved\.?[^\S\n]*)",
+    rf"(?![^\n]*under){_LEAD}(?:the )?[a-z0-9 -]{{2,20}} licen[cs]e(?: \([a-z0-9 -]+\))?[^\S\n]*",
+)
+
 
 def canonical_text(text: Column) -> Column:
     """The text with one line per non-empty line, each reduced to lower-case letters and digits.
@@ -33,7 +40,8 @@ def canonical_text(text: Column) -> Column:
     Lines that only state a copyright or a licence's title become empty. NULL stays NULL.
     """
     out = F.lower(F.regexp_replace(text, r"\r\n?", "\n"))
-    out = F.regexp_replace(out, rf"(?m)^[^\p{{L}}\n]*(?:(?:copyright|\(c\)|©){NO_SENTENCE}[^\n]*|all rights reserved\.?[^\S\n]*|(?![^\n]*under)(?:the )?[a-z0-9 -]{{2,20}} licen[cs]e(?: \([a-z0-9 -]+\))?[^\S\n]*)$", "")
+    for line in STATEMENT_LINES:
+        out = F.regexp_replace(out, rf"(?m)^{line}$", "")
     for other, one in SPELLINGS.items():
         out = F.replace(out, F.lit(other), F.lit(one))
     return F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", "")

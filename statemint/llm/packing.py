@@ -19,12 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statemint.llm.tokens import WordTokens, read_tokenizer
+from statemint.llm.tokens import read_tokenizer, word_tokens
 from statemint.llm.words import text_slices
 
 END_ID = 2
 # Tokens that a task gathers before it packs them.
 GATHERED_TOKENS = 1 << 21
+# Text whose words are looked up together.
+SLICE_BYTES = 4 << 20
 # A shorter rest of a sequence is padded rather than filled with a fragment.
 LEAST_FILL = 16
 
@@ -137,7 +139,7 @@ def pack_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(definition.value)
+        words = word_tokens(definition.value)
         first, made = TaskContext.get().partitionId() << 32, 0
         key_type = None
         keys, ids, waiting, gathered = [], [], [], 0
@@ -167,9 +169,9 @@ def pack_documents(
 
         for batch in batches:
             key_type = batch.schema.field("key").type
-            for part in text_slices(batch, "text"):
-                prompts = words.encode(part.column("prompt").to_pylist())
-                texts = words.encode(part.column("text").to_pylist())
+            for part in text_slices(batch, "text", SLICE_BYTES):
+                prompts = words.encode(part.column("prompt"))
+                texts = words.encode(part.column("text"))
                 for name, before, own in zip(part.column("key").to_pylist(), prompts, texts, strict=True):
                     whole = before + own + end
                     waiting.append(Piece(len(ids), 0, len(whole) // 4, len(before) // 4))

@@ -5,14 +5,17 @@ novelty: a candidate near a word that announces a secret is compressed with a
 zstandard dictionary made of the text around it, the document's own
 identifiers and common programming words. A string that costs nearly as many
 bytes as random characters is no name, and is reported with all its copies.
+
+Between the marks of a private key everything is sensitive, whatever stands
+around its lines. If the longest of them is incompressible, all are reported.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -35,6 +38,12 @@ MIN_ASSIGNED = 12
 # The last line of a key block may be shorter than other candidates.
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}|(?<=\n)[A-Za-z0-9+/=]{1,19}(?=\r?\n-----END )")
 MIN_CANDIDATE = 20
+_KEY_BEGIN, _KEY_END = re.compile(r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"), "-----END "
+# Parts of a key's lines; a line break written as an escape is none.
+_KEY_LINE = re.compile(r"\\[rn]|([A-Za-z0-9+/=]+)")
+# Names that a text uses again and again; the most frequent ones prime the dictionary.
+_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{4,63}")
+IDENTIFIERS = 256
 # What may stand between the parts of one secret: line breaks, also escaped ones, dots and quotes.
 _WITHIN_SECRET = re.compile(r"""(?:\\[rn]|[\s."'\\])*""")
 # Letters and numbers between separators: a name, however new it is, if the letters form words.
@@ -60,6 +69,7 @@ _COMMON = (
 )
 # How far before a candidate a sensitive word counts, and how much text around it primes the dictionary.
 CONTEXT_CHARS = 48
+_COUNTED_CHARS = 1 << 20
 SURROUNDING_CHARS = 2048
 # Marginal bytes per character: 0.67 for long random hexadecimal text and near 1 for random letters
 # and digits, but under 0.5 for what the text around or common names already hold.
@@ -101,8 +111,20 @@ def _value(candidate: str) -> str:
     return value if len(value) >= MIN_CANDIDATE else candidate
 
 
-def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes that the candidate adds, per character, given the text around it.
+def identifiers(text: str) -> bytes:
+    """The text's most frequent names, the most frequent last, where a dictionary is cheapest to point to.
+
+    Only strings made of words are names: a secret that stands several times must not explain itself.
+    """
+    counts: Counter[str] = Counter()
+    for start in range(0, len(text), _COUNTED_CHARS):
+        counts.update(_IDENTIFIER.findall(text, start, start + _COUNTED_CHARS))
+    common = (name for name, n in counts.most_common(2 * IDENTIFIERS) if n > 1 and is_name(name.replace("_", "-")))
+    return " ".join(reversed([*islice(common, IDENTIFIERS)])).encode()
+
+
+def novelty(text: str, start: int, end: int, names: bytes = b"") -> float:
+    """Compressed bytes that the candidate adds, per character, given the text around it and the text's own ``names``.
 
     Copies of the candidate, or of the value it assigns, say nothing about
     it and are blanked out first.
@@ -113,7 +135,7 @@ def novelty(text: str, start: int, end: int) -> float:
     blank = " " * len(value)
     before = text[max(0, start - reach) : start].replace(value, blank)[-SURROUNDING_CHARS:]
     after = text[end : end + reach].replace(value, blank)[:SURROUNDING_CHARS]
-    content = _COMMON + after.encode() + before.encode()
+    content = _COMMON + names + after.encode() + before.encode()
     primed = zstandard.ZstdCompressor(
         level=9, dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
         write_content_size=False,
@@ -122,6 +144,34 @@ def novelty(text: str, start: int, end: int) -> float:
     return (len(primed.compress(context + text[start:end].encode())) - len(primed.compress(context))) / (end - start)
 
 
+def key_spans(text: str, known: list[Span]) -> list[Span]:
+    """The lines of private keys, without the characters that a known span covers."""
+    found, end = [], 0
+    taken = iter([*known, Span("", len(text) + 1, len(text) + 1)])
+    reached, ahead = 0, next(taken)
+    for begin in _KEY_BEGIN.finditer(text):
+        start = begin.end()
+        if start < end:
+            continue
+        end = text.find(_KEY_END, start)
+        if end < 0:
+            break
+        lines = [m.span() for m in _KEY_LINE.finditer(text, start, end) if m[1]]
+        whole = [i for i, (a, b) in enumerate(lines) if b - a >= MIN_CANDIDATE]
+        longest = max((lines[i] for i in whole), key=lambda x: x[1] - x[0], default=None)
+        if longest is None or novelty(text, *longest) < NOVEL_FROM:
+            continue
+        # What follows the last whole line is the key's rest and its checksum.
+        for a, b in [*(lines[i] for i in whole), *lines[whole[-1] + 1 :]]:
+            while ahead.start < b:
+                if ahead.start > max(a, reached):
+                    found.append(Span(NOVEL, max(a, reached), ahead.start))
+                reached, ahead = max(reached, ahead.end), next(taken)
+            if max(a, reached) < b:
+                found.append(Span(NOVEL, max(a, reached), b))
+    return found
+
+
 def novel_spans(text: str, known: list[Span]) -> list[Span]:
     """Incompressible strings in a sensitive context that no known span touches.
 
@@ -130,7 +180,7 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
     """
     found, taken = [], iter([*known, Span("", len(text) + 1, len(text) + 1)])
     reached, ahead = 0, next(taken)
-    sensitive, before = False, 0
+    sensitive, before, names = False, 0, None
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
         while ahead.start < end:
@@ -144,7 +194,8 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
             # Too short to measure: it is what the line before it is.
             novel = follows and bool(found) and _WITHIN_SECRET.fullmatch(text, found[-1].end, start) is not None
         else:
-            novel = not is_name(m[0]) and novelty(text, start, end) >= NOVEL_FROM
+            names = identifiers(text) if names is None else names
+            novel = not is_name(m[0]) and novelty(text, start, end, names) >= NOVEL_FROM
         if novel:
             found.append(Span(NOVEL, start, end))
     return found
@@ -180,7 +231,10 @@ def find_spans(text: str | None) -> list[Span]:
     if not text:
         return []
     known = patterned_spans(text)
-    return sorted(known + with_copies(text, known, novel_spans(text, known)), key=lambda s: s.start)
+    keys = key_spans(text, known)
+    settled = sorted([*known, *keys], key=lambda s: s.start)
+    novel = [*keys, *novel_spans(text, settled)]
+    return sorted(known + with_copies(text, known, novel), key=lambda s: s.start)
 
 
 SPANS = "array<struct<kind:string,start:long,end:long>>"

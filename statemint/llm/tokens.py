@@ -1,16 +1,20 @@
-"""Token ids of whole texts, with one tokenizer call for each new word of a task."""
+"""Token ids of whole texts, with one tokenizer call for each word that a Python worker has not seen yet."""
 
 from __future__ import annotations
 
 import os
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, pairwise
+from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-# Words kept with their ids; about 100 MB.
-CACHED_WORDS = 800_000
+# Words kept with their ids; about 190 MB.
+CACHED_WORDS = 1_500_000
 
 # The tokenizer's special tokens hold this; words with it are never taken apart.
 _SPECIAL = "<|"
@@ -25,16 +29,14 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def _words(text: str | None) -> list[str]:
-    """The text cut at spaces and line breaks, in lower case, which the tokenizer ignores.
+def _words(texts: pa.Array) -> pa.ListArray:
+    """The texts cut at spaces and line breaks, in lower case, which the tokenizer ignores.
 
     Only ASCII letters change: their lower case depends on nothing around them.
     """
-    if not text:
-        return []
-    if _SPECIAL not in text:
-        text = text.encode().lower().decode()
-    return text.replace("\n", " ").split(" ")
+    special = pc.match_substring(texts, _SPECIAL)
+    texts = pc.if_else(special, texts, pc.ascii_lower(texts))
+    return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
 
 
 class WordTokens:
@@ -42,18 +44,29 @@ class WordTokens:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
         self._ids: dict[str, bytes] = {"": b""}
         (self._mark,) = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; NULL is an empty text."""
-        split = [_words(t) for t in texts]
-        new = {w for w in {*chain.from_iterable(split)} if w not in self._ids}
+        split = _words(texts.fill_null("").cast(pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        new = {w for w in words if w not in self._ids}
         if len(self._ids) + len(new) > CACHED_WORDS:
             self._ids = {"": b""}
-            new = {*chain.from_iterable(split)}
+            new = {*words}
         self._learn(new)
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
+        # Every word's ids, then those of all words in their order.
+        found = [self._ids[w] for w in words]
+        own, length = np.frombuffer(b"".join(found), "<u4"), np.array([len(f) // 4 for f in found], np.int64)
+        word = coded.indices.to_numpy()
+        start, many = (np.cumsum(length) - length)[word], length[word]
+        end = np.concatenate(([0], np.cumsum(many)))
+        ids = own[np.arange(end[-1]) + np.repeat(start - end[:-1], many)]
+        cut = end[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return [ids[a:b].tobytes() for a, b in pairwise(cut.tolist())]
 
     def _learn(self, words: set[str]) -> None:
         """Find the ids of new words; a letter and the punctuation after it never share a token."""
@@ -68,6 +81,12 @@ class WordTokens:
             self._ids[word] = self._ids[core] + self._ids[marks]
 
     def _encode(self, words: list[str]) -> None:
+        # Nothing but the model changes a word of plain letters, so the steps around it can be left out.
+        plain = [w for w in words if w.isascii() and w.isalpha() and w.islower()]
+        for word in plain:
+            found = self._model.tokenize(word)
+            self._ids[word] = pack(f"<{len(found)}I", *[t.id for t in found])
+        words = [w for w in words if w not in self._ids]
         apart = [w for w in words if _MARK in w or _SPECIAL in w]
         for word, found in zip(apart, self._tokenizer.encode_batch(apart, add_special_tokens=False), strict=True):
             self._ids[word] = np.array(found.ids, "<u4").tobytes()
@@ -78,3 +97,9 @@ class WordTokens:
             raw, ends = ids.tobytes(), np.flatnonzero(ids == self._mark)
             for word, start, end in zip(some, np.append(0, ends[:-1] + 1), ends, strict=True):
                 self._ids[word] = raw[4 * start : 4 * end]
+
+
+@lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """The ids of this tokenizer that the Python worker has found so far, also in earlier tasks."""
+    return WordTokens(definition)
