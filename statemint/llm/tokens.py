@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from statemint.llm.words import utf8
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Words kept with their ids; about 190 MB.
 CACHED_WORDS = 1_500_000
@@ -29,14 +31,21 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def _words(texts: pa.Array) -> pa.ListArray:
-    """The texts cut at spaces and line breaks, in lower case, which the tokenizer ignores.
+# Each byte as the tokenizer sees it: a line break separates like a space, and the case of A to Z does not count.
+_SPACED = np.arange(256, dtype=np.uint8)
+_SPACED[ord("\n")] = ord(" ")
+_LOWER = _SPACED.copy()
+_LOWER[ord("A") : ord("Z") + 1] += 32
 
-    Only ASCII letters change: their lower case depends on nothing around them.
-    """
-    special = pc.match_substring(texts, _SPECIAL)
-    texts = pc.if_else(special, texts, pc.ascii_lower(texts))
-    return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """The texts cut at spaces and line breaks. Letters beyond ASCII keep their case, which may depend on others."""
+    data, offsets = utf8(texts)
+    lower = _LOWER[data]
+    for i in np.flatnonzero(pc.match_substring(texts.fill_null(""), _SPECIAL).to_numpy(zero_copy_only=False)):
+        lower[offsets[i] : offsets[i + 1]] = _SPACED[data[offsets[i] : offsets[i + 1]]]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(lower)]
+    return pc.split_pattern(pa.Array.from_buffers(pa.large_string(), len(texts), buffers), " ")
 
 
 class WordTokens:
@@ -50,7 +59,7 @@ class WordTokens:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; NULL is an empty text."""
-        split = _words(texts.fill_null("").cast(pa.large_string()))
+        split = _words(texts.cast(pa.string()))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         new = {w for w in words if w not in self._ids}
