@@ -223,7 +223,12 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, text: str = "text"
 
 
 def keep_identified(docs: DataFrame, model: LanguageCodes, text: str = "text") -> DataFrame:
-    """The rows whose text has a language, all columns unchanged; ``und`` and ambiguous texts go."""
+    """The rows whose text has a language, all columns unchanged; ``und`` and ambiguous texts go.
+
+    A model that has seen no language cannot tell, so all rows stay.
+    """
+    if not model.languages:
+        return docs
     predictions, at = _predictor(docs, model), docs.columns.index(text)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,10 +9,12 @@ from statemint.llm import (
     decontaminate, language, licenses, lines, neardup, packing, quality, ranking, search, secrets, shards,
 )
 from statemint.llm.samples import held_out
+from statemint.session import ship_package
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of the corpus."""
+    """One table of the corpus, for operators that need this package on the workers."""
+    ship_package(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

@@ -23,8 +23,9 @@ from statemint.operators.numbering import number_rows
 # Parts of a passage that can match, the most telling first: all of it with its own quotes, what it
 # says itself, one paragraph of that.
 WHOLE, OWN, PARAGRAPH = 0, 1, 2
-# Spans of sending time into which one often repeated passage is split.
+# Spans of sending time into which one often repeated passage is split: so many at least, and one for so many messages.
 TIME_BLOCKS = 1024
+BLOCK_MESSAGES = 4096
 
 _MARK = re.compile(r"\s*>\s?")
 _INTRODUCTION = re.compile(r"\s*(?:on\b.*\bwrote:|-+\s*original message\s*-+)\s*", re.IGNORECASE)
@@ -92,9 +93,12 @@ def _originals(parsed: DataFrame) -> DataFrame:
     asks = parsed.select(F.inline("quotes"), event.alias("at"), F.lit(True).alias("asks"))
     wanted = asks.select("part", "digest").distinct()
     events = says.join(wanted, ["part", "digest"], "left_semi").union(asks)
-    low, high = parsed.agg(F.min("sent"), F.max("sent")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // TIME_BLOCKS))
-    events = events.withColumn("block", F.expr(f"(at.sent - {low or 0}) div {width}")).repartition("part", "digest", "block")
+    # A few early or late times, such as missing ones, lie in the outer blocks and do not widen the others.
+    ends, count = parsed.agg(F.percentile_approx("sent", [0.001, 0.999]), F.count(F.lit(1))).first()
+    low, high = ends or (0, 0)
+    number = max(TIME_BLOCKS, count // BLOCK_MESSAGES)
+    block = F.expr(f"(at.sent - {low}) div {-(-(high - low + 1) // number)}")
+    events = events.withColumn("block", F.greatest(F.lit(-1), F.least(F.lit(number), block))).repartition("part", "digest", "block")
 
     said_at = F.when(~F.col("asks"), F.col("at"))
     # Questions sort before statements at the same place, so no message answers itself.
