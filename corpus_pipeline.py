@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from statemint.config import work_folder
 from statemint.llm import decontaminate, language, neardup, packing, secrets
+from statemint.session import ship_package
 
 
 def identify(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,6 +46,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents; each stage's result is stored before the next one reads it."""
+    ship_package(spark)
     docs, folder = spark.read.parquet(f"{tables_dir}/documents.parquet"), work_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
