@@ -26,7 +26,7 @@ END_ID = 2
 # Tokens that a task gathers before it packs them.
 GATHERED_TOKENS = 1 << 21
 # Text whose words are looked up together.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # A shorter rest of a sequence is padded rather than filled with a fragment.
 LEAST_FILL = 16
 

@@ -6,6 +6,7 @@ import os
 from functools import lru_cache
 from itertools import chain, pairwise
 from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from tokenizers import Tokenizer
 from statemint.llm.words import utf8
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-# Words kept with their ids; about 190 MB.
-CACHED_WORDS = 1_500_000
+# Words kept with their ids; about 75 MB.
+CACHED_WORDS = 600_000
 
 # The tokenizer's special tokens hold this; words with it are never taken apart.
 _SPECIAL = "<|"
@@ -48,12 +49,24 @@ def _words(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pa.Array.from_buffers(pa.large_string(), len(texts), buffers), " ")
 
 
+class _ByteAlphabet(dict):
+    """Characters as the tokenizer's model sees them: letters beyond ASCII are several symbols."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(part for part, _ in self._split(chr(code)))
+        return self[code]
+
+
 class WordTokens:
     """Ids of texts under a tokenizer that drops white space and never joins what it separates."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._model = self._tokenizer.model
+        self._model, self._alphabet = self._tokenizer.model, _ByteAlphabet(self._tokenizer)
         self._ids: dict[str, bytes] = {"": b""}
         (self._mark,) = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
 
@@ -61,7 +74,7 @@ class WordTokens:
         """Each text's ids as little-endian unsigned 32-bit integers; NULL is an empty text."""
         split = _words(texts.cast(pa.string()))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = {w for w in words if w not in self._ids}
         if len(self._ids) + len(new) > CACHED_WORDS:
             self._ids = {"": b""}
@@ -90,11 +103,11 @@ class WordTokens:
             self._ids[word] = self._ids[core] + self._ids[marks]
 
     def _encode(self, words: list[str]) -> None:
-        # Nothing but the model changes a word of plain letters, so the steps around it can be left out.
-        plain = [w for w in words if w.isascii() and w.isalpha() and w.islower()]
-        for word in plain:
-            found = self._model.tokenize(word)
-            self._ids[word] = pack(f"<{len(found)}I", *[t.id for t in found])
+        # Nothing but the byte alphabet and the model changes a word of small letters, so other steps can be left out.
+        for word in words:
+            if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+                found = self._model.tokenize(word if word.isascii() else word.translate(self._alphabet))
+                self._ids[word] = pack(f"<{len(found)}I", *[t.id for t in found])
         words = [w for w in words if w not in self._ids]
         apart = [w for w in words if _MARK in w or _SPECIAL in w]
         for word, found in zip(apart, self._tokenizer.encode_batch(apart, add_special_tokens=False), strict=True):
