@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 from struct import pack
 from unicodedata import is_normalized
 
@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 from statemint.llm.words import utf8
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-# Words kept with their ids; about 75 MB.
-CACHED_WORDS = 600_000
+# Words kept with their ids; about 50 MB, which a Python worker holds on to between tasks.
+CACHED_WORDS = 250_000
 
 # The tokenizer's special tokens hold this; words with it are never taken apart.
 _SPECIAL = "<|"
@@ -76,12 +76,12 @@ class WordTokens:
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = {w for w in words if w not in self._ids}
-        if len(self._ids) + len(new) > CACHED_WORDS:
-            self._ids = {"": b""}
-            new = {*words}
         self._learn(new)
         # Every word's ids, then those of all words in their order.
         found = [self._ids[w] for w in words]
+        if len(self._ids) > CACHED_WORDS:
+            # Frequent words are met first, so these are the ones worth keeping.
+            self._ids = dict(islice(self._ids.items(), CACHED_WORDS // 2))
         own, length = np.frombuffer(b"".join(found), "<u4"), np.array([len(f) // 4 for f in found], np.int64)
         word = coded.indices.to_numpy()
         start, many = (np.cumsum(length) - length)[word], length[word]
