@@ -40,8 +40,7 @@ def canonical_text(text: Column) -> Column:
     Lines that only state a copyright or a licence's title become empty. NULL stays NULL.
     """
     out = F.lower(F.regexp_replace(text, r"\r\n?", "\n"))
-    for line in STATEMENT_LINES:
-        out = F.regexp_replace(out, rf"(?m)^{line}$", "")
+    out = F.regexp_replace(out, rf"(?m)^(?:{'|'.join(STATEMENT_LINES)})$", "")
     for other, one in SPELLINGS.items():
         out = F.replace(out, F.lit(other), F.lit(one))
     return F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", "")
