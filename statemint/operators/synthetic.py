@@ -69,11 +69,9 @@ def generate_transactions(
         *[
             F.col(c) if c in joined.columns else F.lit(None).cast(declared[c]).alias(c)
             for c in LEDGER_COLUMNS
-            if c not in ("TREFFD", "TLBDS1", "TLBDS2", "DEBIT", "KREDIT")
+            if c not in ("TREFFD", "DEBIT", "KREDIT")
         ],
         F.col("TRDATE").alias("TREFFD"),
-        F.lit("desc1").alias("TLBDS1"),
-        F.lit("desc2").alias("TLBDS2"),
         F.when(F.col("GLSIGN") == "Db", F.col("AMT")).otherwise(F.lit(0)).cast("decimal(32,2)").alias("DEBIT"),
         F.when(F.col("GLSIGN") == "Cr", F.col("AMT")).otherwise(F.lit(0)).cast("decimal(32,2)").alias("KREDIT"),
     )
