@@ -23,7 +23,7 @@ from statemint.plans import sql as Q
 from statemint.plans.statement import SAMPLE_ACCOUNT, SAMPLE_END, SAMPLE_START
 from statemint.sources.scan import scan_transactions
 from statemint.sources.schemas import LEDGER_COLUMNS, LEDGER_KEY
-from statemint.sources.sinks import write_aside, write_clustered
+from statemint.sources.sinks import ROWS_PER_FILE, write_aside, write_clustered
 from statemint.sources.tables import Tables
 
 # Parameters of the synthetic ledger used for load tests.
@@ -140,7 +140,7 @@ def generate_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = accounts.count() * SYNTHETIC_ROWS_PER_ACCOUNT
     rows = generate_transactions(spark, n, accounts, SYNTHETIC_AS_OF, SYNTHETIC_SEED)
     path = work_folder(spark, "ledger-synthetic")
-    write_clustered(rows, path, LEDGER_KEY)
+    write_clustered(rows, path, LEDGER_KEY, num_files=-(-n // ROWS_PER_FILE))
     return scan_transactions(spark, path)
 
 

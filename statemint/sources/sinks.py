@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame
 
 from statemint.config import work_folder
 
-
+# One task sorts the rows of a file, which take several times as many bytes there as in the file.
 FILE_BYTES = 256 << 20
+ROWS_PER_FILE = 1_000_000
 
 
 def file_count(df: DataFrame, file_bytes: int = FILE_BYTES) -> int:
     """How many files of about ``file_bytes`` the table needs, by Spark's own estimate of its size.
 
     For stored tables that is the size of their files, also after filters and
-    unions, so a result may take somewhat fewer bytes but never far more.
+    unions, so a result may take somewhat fewer bytes but never far more. For
+    joins Spark multiplies the sizes of both sides: give their number of files instead.
     """
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return max(1, -(-size // file_bytes))

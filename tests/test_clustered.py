@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 
-from statemint.sources.schemas import LEDGER_KEY
+from statemint.plans.ledger_jobs import generate_ledger_job
+from statemint.sources.schemas import ACCOUNT_SCHEMA, LEDGER_KEY
 from statemint.sources.sinks import file_count, write_clustered
 from statemint.sources.tables import Tables
 
@@ -23,3 +24,12 @@ def test_files_hold_separate_key_ranges_in_order(spark, sf001, tmp_path):
     assert abs(len(ranges) - wanted) <= 1
     assert all(before[1] <= after[0] for before, after in zip(ranges, ranges[1:], strict=False))
     assert spark.read.parquet(path).count() == ledger.count()
+
+
+def test_synthetic_ledger_has_files_for_its_rows(spark, tmp_path):
+    accounts = spark.range(1, 1001).selectExpr("id AS ACCTNO", "CAST(NULL AS STRING) AS CIFNO")
+    assert accounts.columns == ACCOUNT_SCHEMA.names
+    accounts.write.parquet(f"{tmp_path}/accounts.parquet")
+    ledger = generate_ledger_job(spark, str(tmp_path))
+    assert ledger.count() == 50_000
+    assert len(ledger.inputFiles()) == 1
