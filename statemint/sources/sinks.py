@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from statemint.config import work_folder
 
 # One task sorts the rows of a file, which take several times as many bytes there as in the file.
-FILE_BYTES = 256 << 20
+FILE_BYTES = 64 << 20
 ROWS_PER_FILE = 1_000_000
 
 

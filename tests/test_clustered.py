@@ -33,3 +33,8 @@ def test_synthetic_ledger_has_files_for_its_rows(spark, tmp_path):
     ledger = generate_ledger_job(spark, str(tmp_path))
     assert ledger.count() == 50_000
     assert len(ledger.inputFiles()) == 1
+
+
+def test_no_task_sorts_a_large_part_of_the_table(spark):
+    # Spark takes a number for 8 bytes: 256 MB in all.
+    assert file_count(spark.range(32 << 20)) == 4
