@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from statemint.operators.upsert import upsert_transactions
 from statemint.plans.ledger_jobs import generate_ledger_job
-from statemint.sources.schemas import ACCOUNT_SCHEMA, LEDGER_KEY
+from statemint.sources.schemas import ACCOUNT_SCHEMA, LEDGER_KEY, LEDGER_SCHEMA
 from statemint.sources.sinks import file_count, write_clustered
 from statemint.sources.tables import Tables
 
@@ -38,3 +40,10 @@ def test_synthetic_ledger_has_files_for_its_rows(spark, tmp_path):
 def test_no_task_sorts_a_large_part_of_the_table(spark):
     # Spark takes a number for 8 bytes: 256 MB in all.
     assert file_count(spark.range(32 << 20)) == 4
+
+
+def test_corrected_ledger_is_dealt_out_like_a_stored_one(spark):
+    columns = [F.col("id").cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]
+    ledger = spark.range(1_000_000).select(*columns)
+    corrected = upsert_transactions(ledger, ledger.withColumn("UPDATE_SEQ", F.col("SEQ_NUMB")))
+    assert file_count(corrected) >= 2 * file_count(ledger) - 1 >= 5
