@@ -23,7 +23,7 @@ from statemint.plans import sql as Q
 from statemint.plans.statement import SAMPLE_ACCOUNT, SAMPLE_END, SAMPLE_START
 from statemint.sources.scan import scan_transactions
 from statemint.sources.schemas import LEDGER_COLUMNS, LEDGER_KEY
-from statemint.sources.sinks import ROWS_PER_FILE, write_aside, write_clustered
+from statemint.sources.sinks import files_for_rows, write_aside, write_clustered
 from statemint.sources.tables import Tables
 
 # Parameters of the synthetic ledger used for load tests.
@@ -109,7 +109,8 @@ def quarantine_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_clustered_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger stored clustered by key in a new folder, read back."""
     path = work_folder(spark, "ledger-clustered")
-    write_clustered(Tables(spark, tables_dir).ledger, path, LEDGER_KEY)
+    ledger = Tables(spark, tables_dir).ledger
+    write_clustered(ledger, path, LEDGER_KEY, num_files=files_for_rows(ledger.count()))
     return scan_transactions(spark, path)
 
 
@@ -125,7 +126,8 @@ def load_ledger(spark: SparkSession, tables: Tables, target: str) -> DataFrame:
     write_aside(rejected, "ledger-quarantine")
     corrections = L.conform_ledger(tables.ledger_updates_as_stored, ["UPDATE_SEQ", "UPDATED_AT"])
     loaded = upsert_transactions(L.conform_ledger(tables.ledger_as_stored), corrections)
-    write_clustered(loaded, target, LEDGER_KEY)
+    rows = tables.ledger_as_stored.count() + tables.ledger_updates_as_stored.count()
+    write_clustered(loaded, target, LEDGER_KEY, num_files=files_for_rows(rows))
     return scan_transactions(spark, target)
 
 
@@ -140,7 +142,7 @@ def generate_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = accounts.count() * SYNTHETIC_ROWS_PER_ACCOUNT
     rows = generate_transactions(spark, n, accounts, SYNTHETIC_AS_OF, SYNTHETIC_SEED)
     path = work_folder(spark, "ledger-synthetic")
-    write_clustered(rows, path, LEDGER_KEY, num_files=-(-n // ROWS_PER_FILE))
+    write_clustered(rows, path, LEDGER_KEY, num_files=files_for_rows(n))
     return scan_transactions(spark, path)
 
 

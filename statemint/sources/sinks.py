@@ -14,7 +14,8 @@ from statemint.config import work_folder
 
 # One task sorts the rows of a file, which take several times as many bytes there as in the file.
 FILE_BYTES = 64 << 20
-ROWS_PER_FILE = 1_000_000
+# A ledger row takes about 150 bytes on its way to that task, however well the stored rows compress.
+ROWS_PER_FILE = 500_000
 
 
 def file_count(df: DataFrame, file_bytes: int = FILE_BYTES) -> int:
@@ -28,6 +29,11 @@ def file_count(df: DataFrame, file_bytes: int = FILE_BYTES) -> int:
     return max(1, -(-size // file_bytes))
 
 
+def files_for_rows(rows: int) -> int:
+    """How many files a ledger of so many rows needs."""
+    return max(1, -(-rows // ROWS_PER_FILE))
+
+
 def write_clustered(
     df: DataFrame,
     path: str,

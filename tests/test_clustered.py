@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from statemint.operators.upsert import upsert_transactions
-from statemint.plans.ledger_jobs import generate_ledger_job
-from statemint.sources.schemas import ACCOUNT_SCHEMA, LEDGER_KEY, LEDGER_SCHEMA
+from statemint.plans.ledger_jobs import generate_ledger_job, load_ledger_job, write_clustered_ledger_job
+from statemint.sources.schemas import ACCOUNT_SCHEMA, LEDGER_KEY, LEDGER_SCHEMA, LEDGER_UPDATE_SCHEMA
 from statemint.sources.sinks import file_count, write_clustered
 from statemint.sources.tables import Tables
 
@@ -47,3 +47,16 @@ def test_corrected_ledger_is_dealt_out_like_a_stored_one(spark):
     ledger = spark.range(1_000_000).select(*columns)
     corrected = upsert_transactions(ledger, ledger.withColumn("UPDATE_SEQ", F.col("SEQ_NUMB")))
     assert file_count(corrected) >= 2 * file_count(ledger) - 1 >= 5
+
+
+def test_ledger_that_compresses_well_is_dealt_out_by_its_rows(spark, tmp_path):
+    same = [F.lit(1).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields if f.name != "TRACCT"]
+    rows = spark.range(1_100_000).select(F.col("id").alias("TRACCT"), *same)
+    rows.select(*LEDGER_SCHEMA.names).write.parquet(f"{tmp_path}/ledger.parquet")
+    spark.createDataFrame([], LEDGER_UPDATE_SCHEMA).write.parquet(f"{tmp_path}/ledger_updates.parquet")
+    assert file_count(Tables(spark, str(tmp_path)).ledger) == 1
+    for job in (load_ledger_job, write_clustered_ledger_job):
+        stored = job(spark, str(tmp_path))
+        sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+        assert len(sizes) == 3 and sum(sizes) == 1_100_000
+        assert max(sizes) < 500_000
