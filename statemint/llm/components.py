@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statemint.config import checkpoint_dir
+from statemint.config import stored
 
 
 def _sum_of_links(links: DataFrame) -> tuple:
@@ -32,9 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     with the logarithm of the component's size. A hub's least neighbour is found by
     partial minima and its links are spread over tasks.
     """
-    checkpoint_dir(links.sparkSession)
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = links.checkpoint(), None
+    links, before = stored(links), None
     while (now := _sum_of_links(links)) != before:
         before = now
         both = links.union(links.select("b", "a"))
@@ -46,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         small = _with_least(links, least)
         links = small.select(F.col("b").alias("a"), F.col("least").alias("b")).union(small.select("a", F.col("least").alias("b")))
-        links = links.where("a <> b").distinct().checkpoint()
+        links = stored(links.where("a <> b").distinct())
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     )

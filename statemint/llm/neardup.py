@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statemint.config import checkpoint_dir
+from statemint.config import stored
 from statemint.llm.components import connected_components
 from statemint.llm.words import counted, mix, shingle_hashes, text_slices, utf8, word_hashes
 
@@ -216,10 +216,9 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     rows with a NULL key are compared with none and get a NULL class. Other
     columns of ``docs`` are ignored.
     """
-    checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    signed = rows.mapInArrow(_sign, f"key {kind}, node binary, size long, buckets array<long>").checkpoint()
+    signed = stored(rows.mapInArrow(_sign, f"key {kind}, node binary, size long, buckets array<long>"))
     known = signed.where("key is not null and node is not null")
 
     # Documents with the same words are one node from here on.
@@ -229,27 +228,27 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     ends = members.groupBy("bucket").agg(
         F.min(F.struct("node", "size")).alias("low"), F.max(F.struct("node", "size")).alias("high")
     ).where("low.node <> high.node")
-    shared = members.join(ends, "bucket").checkpoint()
+    shared = stored(members.join(ends, "bucket"))
 
     # Everyone meets the first and the last of its bucket.
     met = shared.select("node", "size", F.explode(F.array("low", "high")).alias("end")).where("node <> end.node")
     met = met.where(_size_allows("size", "end.size"))
     pairs = met.select(F.least("node", "end.node").alias("a"), F.greatest("node", "end.node").alias("b")).distinct()
-    pairs = pairs.checkpoint()
+    pairs = stored(pairs)
     reached = nodes.select("node", "key").join(shared.select("node").distinct(), "node")
-    texts = rows.join(reached, "key").select("node", "text").checkpoint()
-    links = _similar(pairs, texts).checkpoint()
+    texts = stored(rows.join(reached, "key").select("node", "text"))
+    links = stored(_similar(pairs, texts))
     classes = connected_components(links)
 
     # Members of different classes that still share a bucket are compared there.
-    more = _links_between_classes(shared, classes, texts).checkpoint()
+    more = stored(_links_between_classes(shared, classes, texts))
     if not more.isEmpty():
         classes = connected_components(links.union(more))
 
     rooted = known.select("key", "node").distinct().join(classes, "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     # Stored, so that the join below deals both sides anew and can split a class with very many rows.
-    least = rooted.groupBy("root").agg(F.min("key").alias("class_id")).checkpoint()
+    least = stored(rooted.groupBy("root").agg(F.min("key").alias("class_id")))
     named = rooted.join(least, "root").select("key", "node", "class_id")
     out = signed.select("key", "node").join(named, ["key", "node"], "left")
     return out.select(F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"))
